@@ -56,6 +56,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
+        self._manifest: dict[str, dict[str | None, str]] | None = None
 
     # ---- versions ---------------------------------------------------------
 
@@ -88,11 +89,17 @@ class TableStore:
         return [(r["table"], r["part"], r["path"]) for r in rows]
 
     def published(self) -> dict[str, dict[str | None, str]]:
-        """Table -> {partition value or None: folder} of the current manifest."""
-        out: dict[str, dict[str | None, str]] = {}
-        for table, part, path in self._manifest_rows():
-            out.setdefault(table, {})[part] = path
-        return out
+        """Table -> {partition value or None: folder} of the current manifest.
+
+        The store assumes one writer, so the manifest is read once and kept
+        up to date by :meth:`publish`.
+        """
+        if self._manifest is None:
+            out: dict[str, dict[str | None, str]] = {}
+            for table, part, path in self._manifest_rows():
+                out.setdefault(table, {})[part] = path
+            self._manifest = out
+        return {t: dict(p) for t, p in self._manifest.items()}
 
     def publish(self, changes: dict[str, dict[str | None, str] | str]) -> None:
         """Atomically replace the published folders of the given tables.
@@ -108,6 +115,7 @@ class TableStore:
                 for p, path in sorted(parts.items(), key=lambda kv: (kv[0] is not None, kv[0] or ""))]
         df = self.spark.createDataFrame(rows, "table string, part string, path string")
         self.write(MANIFEST, df.coalesce(1))
+        self._manifest = current
 
     def read(self, name: str) -> DataFrame:
         """The published contents of a table."""
