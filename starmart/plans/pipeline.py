@@ -335,6 +335,39 @@ class Warehouse:
         return touched
 
 
+    def replace_orders(self, lines: DataFrame, orders: DataFrame) -> list[int]:
+        """Replace the fact lines of ``orders`` with ``lines``, month by month.
+
+        Months holding an old or new line of those orders are rewritten from
+        the merged table; such months left without lines are retired, and
+        every other month keeps its files. Returns the touched months.
+        """
+        lines = lines.select(*FACT_COLUMNS)
+        if not self.tables.has("fact_orders"):
+            parts = self._write_months(lines)
+            self.tables.publish({"fact_orders": parts})
+            return sorted(int(m) for m in parts)
+        stored = self.tables.read("fact_orders").select(*FACT_COLUMNS)
+        old = stored.join(orders, "order_id", "left_semi")
+        touched = sorted(r["order_month"] for r in old.select("order_month").unionByName(
+            lines.select("order_month")).distinct().collect() if r["order_month"] is not None)
+        if not touched:
+            return []
+        merged = stored.join(orders, "order_id", "left_anti").unionByName(lines)
+        new_parts = self._write_months(merged.filter(F.col("order_month").isin(touched)))
+        parts = dict(self.tables.published()["fact_orders"])
+        for m in touched:
+            parts.pop(str(m), None)
+        parts.update(new_parts)
+        self.tables.publish({"fact_orders": parts})
+        return touched
+
+    def _write_months(self, fact: DataFrame) -> dict[str, str]:
+        path = self.tables.write("fact_orders", fact.repartition("order_month"), partition_by="order_month")
+        return {d.split("=", 1)[1]: f"{path}/{d}" for d in self.tables.fs.list_dirs(path)
+                if d.startswith("order_month=")}
+
+
 def read_feed_schema(feed: str) -> str:
     cols = ", ".join(f"{c} string" for c in FEED_COLUMNS[feed])
     return f"{cols}, received_at timestamp_ntz, ingest_seq bigint, _loaded_at timestamp_ntz"
