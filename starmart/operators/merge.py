@@ -21,13 +21,17 @@ CUSTOMER_DIM_COLUMNS = [
 
 
 def assert_unique(df: DataFrame, keys: list[str], what: str = "source") -> DataFrame:
-    """Fail when the plan runs if a key occurs twice; otherwise pass rows through."""
+    """Fail when the plan runs if a key occurs twice; otherwise pass rows through.
+
+    The check is folded into the first key column, so the optimizer cannot
+    prune it away.
+    """
     w = Window.partitionBy(*keys)
-    return (df.withColumn("_key_rows", F.count(F.lit(1)).over(w))
-            .withColumn("_key_rows", F.when(
-                F.col("_key_rows") > 1,
-                F.raise_error(F.lit(f"repeated key in {what}: {'+'.join(keys)}"))))
-            .drop("_key_rows"))
+    first = keys[0]
+    checked = F.when(F.count(F.lit(1)).over(w) > 1,
+                     F.raise_error(F.lit(f"repeated key in {what}: {'+'.join(keys)}"))
+                     ).otherwise(F.col(first))
+    return df.withColumn(first, checked)
 
 
 def with_surrogate_key(df: DataFrame, natural_key: list[str], out: str) -> DataFrame:
@@ -39,10 +43,9 @@ def check_key_collisions(df: DataFrame, natural_key: list[str], key: str) -> Dat
     """Fail when two natural keys share a surrogate key; otherwise pass rows through."""
     w = Window.partitionBy(key)
     nat = F.struct(*natural_key)
-    return (df.withColumn("_collide", F.min(nat).over(w) != F.max(nat).over(w))
-            .withColumn("_collide", F.when(F.col("_collide"), F.raise_error(
-                F.lit(f"surrogate key collision on {key}"))))
-            .drop("_collide"))
+    checked = F.when(F.min(nat).over(w) != F.max(nat).over(w),
+                     F.raise_error(F.lit(f"surrogate key collision on {key}"))).otherwise(F.col(key))
+    return df.withColumn(key, checked)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
@@ -52,7 +55,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     gives the same table as applying it once.
     """
     source = assert_unique(source, keys)
-    kept = target.join(source.select(*keys), keys, "left_anti")
+    kept = target.join(source.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
