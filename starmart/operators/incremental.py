@@ -135,33 +135,49 @@ def lost_children(children: DataFrame, loads: DataFrame, orders_raw: DataFrame,
                      .otherwise(F.lit("late")).alias("reason")))
 
 
-def snapshot_counts(feed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Rows a full-refresh load holds at each successful run (arrived by then)."""
-    per_batch = feed.groupBy("received_at").agg(F.count(F.lit(1)).alias("_n"))
+def snapshot_counts(feeds: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
+    """Rows each full-refresh feed holds at each successful run (arrived by then).
+
+    All feeds share one mapping of delivery batches to runs and one ordered
+    pass per feed over (feed, run) counts, whose size is the number of feeds
+    times the number of runs.
+    """
+    per_batch = None
+    for name, feed in feeds.items():
+        part = feed.groupBy("received_at").agg(F.count(F.lit(1)).alias("_n")).withColumn("feed", F.lit(name))
+        per_batch = part if per_batch is None else per_batch.unionByName(part)
     eff = effective_runs(per_batch.select("received_at"), runs)
     per_run = (per_batch.join(eff, "received_at").filter(F.col("run_at").isNotNull())
-               .groupBy("run_at").agg(F.sum("_n").alias("_n")))
-    upto = Window.orderBy("run_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (runs.filter("ok").select("run_at").join(per_run, "run_at", "left")
+               .groupBy("feed", "run_at").agg(F.sum("_n").alias("_n")))
+    names = F.explode(F.array(*[F.lit(n) for n in feeds])).alias("feed")
+    grid = runs.filter("ok").select("run_at", names)
+    upto = Window.partitionBy("feed").orderBy("run_at").rowsBetween(Window.unboundedPreceding,
+                                                                    Window.currentRow)
+    return (grid.join(per_run, ["feed", "run_at"], "left")
             .withColumn("rows_loaded", F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(upto).cast("long"))
-            .select("run_at", "rows_loaded"))
+            .select("feed", "run_at", "rows_loaded"))
 
 
-def log_rows(table: str, per_run: DataFrame, mark_col: str | None) -> DataFrame:
-    """Successful load-log rows for one table from per-run counts and marks."""
+def log_rows(table: str | None, per_run: DataFrame, mark_col: str | None) -> DataFrame:
+    """Successful load-log rows from per-run counts and marks.
+
+    ``table`` names the table, or None when ``per_run`` has a ``feed`` column.
+    """
     mark = F.col(mark_col) if mark_col else F.col("run_at")
+    name = F.lit(table) if table else F.col("feed")
     return per_run.select(
-        surrogate_key(F.lit(table), F.col("run_at")).alias("id"),
-        F.lit(table).alias("table_name"), mark.alias("last_loaded_at"),
+        surrogate_key(name, F.col("run_at")).alias("id"),
+        name.alias("table_name"), mark.alias("last_loaded_at"),
         F.col("rows_loaded").cast("long").alias("rows_loaded"), F.lit("success").alias("status"),
         F.col("run_at").alias("run_started_at"), F.lit(None).cast("string").alias("error_message"))
 
 
-def failure_rows(table: str, runs: DataFrame, message: str = "extract run failed") -> DataFrame:
-    """Failed load-log rows: 0 rows, the run time as mark, and the error."""
-    return runs.filter(~F.col("ok")).select(
-        surrogate_key(F.lit(table), F.col("run_at")).alias("id"),
-        F.lit(table).alias("table_name"), F.col("run_at").alias("last_loaded_at"),
+def failure_rows(tables: list[str], runs: DataFrame, message: str = "extract run failed") -> DataFrame:
+    """Failed load-log rows of every table: 0 rows, the run time as mark, the error."""
+    names = F.explode(F.array(*[F.lit(t) for t in tables])).alias("table_name")
+    return runs.filter(~F.col("ok")).select("run_at", names).select(
+        surrogate_key(F.col("table_name"), F.col("run_at")).alias("id"),
+        "table_name", F.col("run_at").alias("last_loaded_at"),
         F.lit(0).cast("long").alias("rows_loaded"), F.lit("failed").alias("status"),
         F.col("run_at").alias("run_started_at"), F.lit(message).alias("error_message"))
 

@@ -182,7 +182,8 @@ def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, review
                                 "price", "freight_value"), "order_id", "inner")
              .join(payments, "order_id", "left")
              .join(reviews.select("order_id", "review_score"), "order_id", "left"))
-    lines = lookup_current_key(lines, customers, version=None)
+    current = customers.groupBy("customer_id").agg(F.max_by("customer_key", "version").alias("customer_key"))
+    lines = lines.join(current, "customer_id", "left")
     lines = lines.join(products.select("product_id", "product_key"), "product_id", "left")
     lines = lines.join(sellers.select("seller_id", "seller_key"), "seller_id", "left")
     metrics = delivery_columns(F.col("order_purchase_timestamp"),

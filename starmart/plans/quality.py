@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import quality
-from starmart.plans.ingest import Replay
+from starmart.plans.ingest import replay_of
 from starmart.plans.warehouse import build_warehouse
 
 FACT_ROW_CEILING = 5_000_000
@@ -45,7 +45,7 @@ def check_one_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = build_warehouse(spark, data_dir)
-    return quality.check_constraints(wh.star.tables(), Replay(wh.feeds).load_log())
+    return quality.check_constraints(wh.star.tables(), replay_of(spark, data_dir).load_log())
 
 
 def all_checks(star, load_log: DataFrame | None, max_rows: int = FACT_ROW_CEILING) -> list[DataFrame]:
@@ -59,4 +59,4 @@ def all_checks(star, load_log: DataFrame | None, max_rows: int = FACT_ROW_CEILIN
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate report (every check, plus whether all passed)."""
     wh = build_warehouse(spark, data_dir)
-    return quality.gate_report(all_checks(wh.star, Replay(wh.feeds).load_log()))
+    return quality.gate_report(all_checks(wh.star, replay_of(spark, data_dir).load_log()))
