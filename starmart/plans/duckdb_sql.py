@@ -406,3 +406,225 @@ SELECT d.customer_id, d.customer_city AS old_city, d.customer_state AS old_state
 FROM dim_customer d JOIN src s ON s.customer_id = d.customer_id
 WHERE d.valid_to IS NULL
   AND (d.customer_city IS DISTINCT FROM s.city OR d.customer_state IS DISTINCT FROM s.state)""")
+
+# ---- incremental extraction (the mark stepped run by run) --------------------
+
+_REPLAY = f"""
+o_parsed AS (SELECT *, {_ts('order_purchase_timestamp')} AS ts FROM f_orders),
+runs AS (SELECT run_at, row_number() OVER (ORDER BY run_at) AS k
+         FROM (SELECT DISTINCT received_at AS run_at FROM f_orders)),
+batch_newest AS (SELECT received_at AS run_at, ts FROM o_parsed WHERE ts IS NOT NULL),
+steps(k, run_at, mark_before, mark_after) AS (
+  SELECT 0, NULL::TIMESTAMP, TIMESTAMP '1970-01-01', TIMESTAMP '1970-01-01'
+  UNION ALL
+  SELECT r.k, r.run_at, s.mark_after,
+         greatest(s.mark_after, coalesce((SELECT max(b.ts) FROM batch_newest b
+                                          WHERE b.run_at = r.run_at AND b.ts > s.mark_after),
+                                         s.mark_after))
+  FROM steps s JOIN runs r ON r.k = s.k + 1),
+marks AS (SELECT run_at, mark_before, mark_after FROM steps WHERE k > 0),
+o_replayed AS (
+  SELECT o.*, m.mark_before AS mark_at_arrival, coalesce(o.ts > m.mark_before, false) AS loaded
+  FROM o_parsed o JOIN marks m ON m.run_at = o.received_at),
+loaded_orders AS (SELECT DISTINCT order_id, received_at AS run_at FROM o_replayed WHERE loaded),
+child_loads AS (
+  SELECT 'order_items' AS feed, l.run_at, c.ingest_seq, c.order_id
+  FROM f_order_items c JOIN loaded_orders l ON l.order_id = c.order_id AND c.received_at <= l.run_at
+  UNION ALL
+  SELECT 'order_payments' AS feed, l.run_at, c.ingest_seq, c.order_id
+  FROM f_order_payments c JOIN loaded_orders l ON l.order_id = c.order_id AND c.received_at <= l.run_at)"""
+
+_REPLAY_CTES = "WITH RECURSIVE " + _feed_ctes() + "," + _REPLAY
+
+INCREMENTAL_BY_TIMESTAMP_SQL = _REPLAY_CTES + """
+SELECT received_at AS run_at, ingest_seq, order_id, ts AS purchase_ts FROM o_replayed WHERE loaded"""
+
+INCREMENTAL_CHILDREN_SQL = _REPLAY_CTES + "\nSELECT * FROM child_loads"
+
+LATE_ORDER_AUDIT_SQL = _REPLAY_CTES + """
+SELECT DISTINCT ingest_seq, order_id, received_at, ts AS purchase_ts, mark_at_arrival,
+       CASE WHEN ts IS NULL THEN 'unparseable' ELSE 'late' END AS reason
+FROM o_replayed WHERE ingest_seq NOT IN (SELECT ingest_seq FROM o_replayed WHERE loaded)"""
+
+CHILDREN_LOST_AUDIT_SQL = _REPLAY_CTES + """,
+children AS (
+  SELECT DISTINCT 'order_items' AS feed, ingest_seq, order_id, received_at FROM f_order_items
+  UNION ALL
+  SELECT DISTINCT 'order_payments' AS feed, ingest_seq, order_id, received_at FROM f_order_payments)
+SELECT c.feed, c.ingest_seq, c.order_id, c.received_at,
+       CASE WHEN c.order_id NOT IN (SELECT order_id FROM f_orders WHERE order_id IS NOT NULL) THEN 'orphan'
+            WHEN c.order_id NOT IN (SELECT order_id FROM loaded_orders) THEN 'order_not_loaded'
+            ELSE 'late' END AS reason
+FROM children c
+WHERE NOT EXISTS (SELECT 1 FROM child_loads l WHERE l.feed = c.feed AND l.ingest_seq = c.ingest_seq)"""
+
+# ---- one extract run and staging -----------------------------------------------
+
+RUN_EXTRACT_SQL = _with(f"""
+, loaded AS (SELECT order_id FROM f_orders WHERE {_ts('order_purchase_timestamp')} > TIMESTAMP '1970-01-01')
+SELECT 'orders' AS table_name, (SELECT count(*) FROM loaded) AS rows_loaded
+UNION ALL SELECT 'customers', (SELECT count(*) FROM f_customers)
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM f_order_items WHERE order_id IN (SELECT order_id FROM loaded))
+UNION ALL SELECT 'order_payments', (SELECT count(*) FROM f_order_payments WHERE order_id IN (SELECT order_id FROM loaded))
+UNION ALL SELECT 'order_reviews', (SELECT count(*) FROM f_order_reviews
+                                   WHERE {_ts('review_creation_date')} > TIMESTAMP '1970-01-01')
+UNION ALL SELECT 'products', (SELECT count(*) FROM f_products)
+UNION ALL SELECT 'sellers', (SELECT count(*) FROM f_sellers)
+UNION ALL SELECT 'geolocation', (SELECT count(*) FROM f_geolocation)
+UNION ALL SELECT 'product_category_name_translation',
+                 (SELECT count(*) FROM f_product_category_name_translation)""".replace("\n, loaded", ",\nloaded", 1))
+
+STAGE_APPEND_SQL = _with("""
+SELECT * EXCLUDE (received_at), received_at AS _loaded_at FROM f_orders""")
+
+FULL_REFRESH_SQL = _with("""
+SELECT * EXCLUDE (received_at), (SELECT max(received_at) FROM f_sellers) AS _loaded_at FROM f_sellers""")
+
+# ---- data-quality checks on the fact ----------------------------------------------
+
+CHECK_ROW_COUNT_SQL = _with("""
+SELECT 'fact_row_count' AS "check", count(*) AS observed, count(*) BETWEEN 1 AND 5000000 AS passed FROM fact""")
+
+CHECK_NOT_NULL_SQL = _with("""
+SELECT "check", observed, observed = 0 AS passed FROM (
+  SELECT 'not_null:order_id' AS "check", count_if(order_id IS NULL) AS observed FROM fact
+  UNION ALL SELECT 'not_null:customer_key', count_if(cust_id IS NULL) FROM fact
+  UNION ALL SELECT 'not_null:order_date_key', count_if(order_date IS NULL) FROM fact)""")
+
+CHECK_FOREIGN_KEY_SQL = _with("""
+SELECT "check", observed, observed = 0 AS passed FROM (
+  SELECT 'fk:customer_key' AS "check", count_if(cust_id IS NOT NULL AND cust_id NOT IN
+         (SELECT customer_id FROM dim_customer)) AS observed FROM fact
+  UNION ALL SELECT 'fk:product_key', count_if(prod_id IS NOT NULL AND prod_id NOT IN
+         (SELECT product_id FROM c_products)) FROM fact
+  UNION ALL SELECT 'fk:seller_key', count_if(sell_id IS NOT NULL AND sell_id NOT IN
+         (SELECT seller_id FROM c_sellers)) FROM fact)""")
+
+CHECK_UNIQUE_SQL = _with("""
+SELECT 'unique:order_id+order_item_id' AS "check", count(*) AS observed, count(*) = 0 AS passed
+FROM (SELECT order_id, order_item_id FROM fact GROUP BY 1, 2 HAVING count(*) > 1)""")
+
+CHECK_NON_NEGATIVE_SQL = _with("""
+SELECT "check", observed, observed = 0 AS passed FROM (
+  SELECT 'non_negative:delivery_days' AS "check", count_if(delivery_days < 0) AS observed FROM fact
+  UNION ALL SELECT 'non_negative:payment_value', count_if(payment_value < 0) FROM fact)""")
+
+CHECK_ONE_CURRENT_SQL = _with("""
+SELECT 'one_current:customer_id' AS "check", count(*) AS observed, count(*) = 0 AS passed
+FROM (SELECT customer_id FROM dim_customer GROUP BY 1 HAVING count_if(valid_to IS NULL) <> 1)""")
+
+# ---- cleaning reports ------------------------------------------------------------
+
+
+def _report_select(src: str) -> str:
+    """Per-cleaner report rows over feeds named ``{src}_<feed>``."""
+    def n(x):
+        return f"count_if({x} IS NULL)"
+
+    def note(cnt: str, fmt: str, *args: str) -> str:
+        extra = "".join(", " + a for a in args)
+        return f"CASE WHEN {cnt} > 0 THEN printf('{fmt}'{extra}, {cnt}) END"
+
+    def notes(*items: str) -> str:
+        return f"list_filter([{', '.join(items)}]::VARCHAR[], lambda x: x IS NOT NULL)"
+
+    measures = ["product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]
+    product_notes = [note("untranslated", "%d products without an English category name")]
+    for i, m in enumerate(measures):
+        product_notes.append(
+            f"CASE WHEN gap{i} > 0 THEN printf('imputed %d {m} values with median %.1f', gap{i}, med{i}) END")
+    return f"""
+rep_customers AS (
+  SELECT 'customers' AS "table", (SELECT count(*) FROM {src}_customers) AS rows_in, count(*) AS kept,
+         {n('customer_city')} + {n('customer_state')} AS nulls_handled, 0 AS rows_dropped,
+         {notes(note(n('customer_city'), "filled %d missing cities with ''unknown''"),
+                note(n('customer_state'), "filled %d missing states with ''UNKNOWN''"))} AS notes
+  FROM (SELECT * FROM {src}_customers {FIRST.format(k='customer_id')})),
+rep_sellers AS (
+  SELECT 'sellers', (SELECT count(*) FROM {src}_sellers), count(*),
+         {n('seller_city')} + {n('seller_state')}, 0,
+         {notes(note(n('seller_city'), "filled %d missing cities with ''unknown''"),
+                note(n('seller_state'), "filled %d missing states with ''UNKNOWN''"))}
+  FROM (SELECT * FROM {src}_sellers {FIRST.format(k='seller_id')})),
+rep_p AS (
+  SELECT p.*, {', '.join(f'{_double(m)} AS v{i}' for i, m in enumerate(measures))},
+         t.product_category_name IS NULL AS no_match
+  FROM (SELECT * FROM {src}_products {FIRST.format(k='product_id')}) p
+  LEFT JOIN {src}_product_category_name_translation t
+    ON t.product_category_name = coalesce(p.product_category_name, 'unknown')),
+rep_pm AS (SELECT {', '.join(f'median(v{i}) AS med{i}' for i in range(4))} FROM rep_p),
+rep_products AS (
+  SELECT 'products', (SELECT count(*) FROM {src}_products), count(*),
+         {n('product_category_name')} + count_if(coalesce(v0, med0) IS NULL), 0,
+         {notes(*product_notes)}
+  FROM (SELECT *, count_if(no_match) OVER () AS untranslated,
+               {', '.join(f'count_if(v{i} IS NULL) OVER () AS gap{i}' for i in range(4))}
+        FROM rep_p CROSS JOIN rep_pm)
+  GROUP BY untranslated, gap0, gap1, gap2, gap3, med0, med1, med2, med3),
+rep_orders AS (
+  SELECT 'orders', (SELECT count(*) FROM {src}_orders), count(*),
+         {' + '.join(n(c) for c in ['order_purchase_timestamp', 'order_approved_at',
+                                   'order_delivered_carrier_date', 'order_delivered_customer_date',
+                                   'order_estimated_delivery_date'])},
+         count_if({_ts('order_purchase_timestamp')} IS NULL),
+         {notes(note(f"count_if({_ts('order_purchase_timestamp')} IS NULL)",
+                     'dropped %d orders without a purchase time'))}
+  FROM (SELECT * FROM {src}_orders {FIRST.format(k='order_id')})),
+rep_items AS (
+  SELECT 'order_items', (SELECT count(*) FROM {src}_order_items), count(*),
+         {n('price')} + {n('freight_value')}, count_if({_money('price')} IS NULL),
+         {notes(note(f"count_if({_money('price')} IS NULL)", 'dropped %d lines without a valid price'))}
+  FROM (SELECT * FROM {src}_order_items {FIRST.format(k='order_id, order_item_id')})),
+rep_payments AS (
+  SELECT 'order_payments', (SELECT count(*) FROM {src}_order_payments), count(*),
+         {n('payment_value')}, 0,
+         {notes(note(n('payment_value'), 'filled %d missing payment values with 0'))}
+  FROM (SELECT * FROM {src}_order_payments {FIRST.format(k='order_id, payment_sequential')})),
+rep_reviews AS (
+  SELECT 'order_reviews', (SELECT count(*) FROM {src}_order_reviews), count(*),
+         {n('review_score')}, count_if({_int('review_score')} IS NULL),
+         {notes(note(f"count_if({_int('review_score')} IS NULL)", 'dropped %d reviews without a valid score'))}
+  FROM (SELECT * FROM {src}_order_reviews {LAST.format(k='order_id')})),
+rep AS (
+  SELECT "table", CAST(rows_in AS BIGINT) AS rows_in, CAST(kept - rows_dropped AS BIGINT) AS rows_out,
+         CAST(nulls_handled AS BIGINT) AS nulls_handled, CAST(rows_in - kept AS BIGINT) AS duplicates_removed,
+         CAST(rows_dropped AS BIGINT) AS rows_dropped, notes
+  FROM (SELECT * FROM rep_customers UNION ALL SELECT * FROM rep_products UNION ALL SELECT * FROM rep_sellers
+        UNION ALL SELECT * FROM rep_orders UNION ALL SELECT * FROM rep_items
+        UNION ALL SELECT * FROM rep_payments UNION ALL SELECT * FROM rep_reviews))"""
+
+
+CLEANING_REPORT_SQL = "WITH " + _feed_ctes() + "," + _report_select("f") + """
+SELECT * FROM rep
+UNION ALL
+SELECT 'total', sum(rows_in), sum(rows_out), sum(nulls_handled), sum(duplicates_removed), sum(rows_dropped),
+       []::VARCHAR[] FROM rep"""
+
+_EPOCH = "TIMESTAMP '1970-01-01'"
+_STAGED = f"""
+s_orders AS (SELECT * FROM f_orders WHERE {_ts('order_purchase_timestamp')} > {_EPOCH}),
+s_order_reviews AS (SELECT * FROM f_order_reviews WHERE {_ts('review_creation_date')} > {_EPOCH}),
+s_order_items AS (SELECT * FROM f_order_items WHERE order_id IN (SELECT order_id FROM s_orders)),
+s_order_payments AS (SELECT * FROM f_order_payments WHERE order_id IN (SELECT order_id FROM s_orders)),
+s_customers AS (SELECT * FROM f_customers),
+s_products AS (SELECT * FROM f_products),
+s_sellers AS (SELECT * FROM f_sellers),
+s_geolocation AS (SELECT * FROM f_geolocation),
+s_product_category_name_translation AS (SELECT * FROM f_product_category_name_translation)"""
+
+RUN_CLEAN_SQL = "WITH " + _feed_ctes() + "," + _STAGED + "," + _report_select("s") + "\nSELECT * FROM rep"
+
+_STAGED_CLEAN = _CLEAN
+for _feed in sorted(FEED_COLUMNS, key=len, reverse=True):
+    _STAGED_CLEAN = _STAGED_CLEAN.replace(f"FROM f_{_feed} ", f"FROM s_{_feed} ").replace(
+        f"JOIN f_{_feed} ", f"JOIN s_{_feed} ")
+
+RUN_LOAD_SQL = "WITH " + _feed_ctes() + "," + _STAGED + "," + _STAGED_CLEAN + """
+SELECT * FROM (
+  SELECT 'dim_customer' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM c_customers
+  UNION ALL SELECT 'dim_date', 1827
+  UNION ALL SELECT 'dim_geography', count(DISTINCT geolocation_zip_code_prefix) FROM s_geolocation
+  UNION ALL SELECT 'dim_product', count(*) FROM c_products
+  UNION ALL SELECT 'dim_seller', count(*) FROM c_sellers
+  UNION ALL SELECT 'fact_orders', count(*) FROM c_orders o JOIN c_order_items i ON i.order_id = o.order_id)
+ORDER BY table_name"""
