@@ -51,29 +51,32 @@ def filter_options(view: DataFrame) -> DataFrame:
 
 
 def filter_sales(view: DataFrame, dates: tuple[date | None, date | None] | None = None,
-                 states: list[str] | None = None,
+                 states: list[str] | DataFrame | None = None,
                  categories: list[str] | None = None) -> DataFrame:
     """Keep rows in the inclusive date range, state list and category list.
 
-    A range with a missing end, or an empty list, does not filter.
+    A range with a missing end, or an empty list, does not filter. ``states``
+    may also be a small DataFrame with a ``customer_state`` column (such as
+    :func:`top_states`); it is applied as a broadcast semi-join.
     """
     out = view
     if dates and dates[0] is not None and dates[1] is not None:
         start, end = dates
         out = out.filter(F.col("order_date").between(F.lit(start), F.lit(end)))
-    if states:
+    if isinstance(states, DataFrame):
+        out = out.join(F.broadcast(states.select("customer_state")), "customer_state", "left_semi")
+    elif states:
         out = out.filter(F.col("customer_state").isin(list(states)))
     if categories:
         out = out.filter(F.col("category_name_en").isin(list(categories)))
     return out
 
 
-def top_states_by_lines(view: DataFrame, n: int = 2) -> list[str]:
-    """The ``n`` states with the most lines, ties by state (a small top-k)."""
-    rows = (view.filter(F.col("customer_state").isNotNull())
+def top_states(view: DataFrame, n: int = 2) -> DataFrame:
+    """The ``n`` states with the most lines, ties by state: at most ``n`` rows."""
+    return (view.filter(F.col("customer_state").isNotNull())
             .groupBy("customer_state").count()
-            .orderBy(F.desc("count"), F.asc("customer_state")).limit(n).collect())
-    return [r["customer_state"] for r in rows]
+            .orderBy(F.desc("count"), F.asc("customer_state")).limit(n))
 
 
 def kpi_summary(sales: DataFrame) -> DataFrame:

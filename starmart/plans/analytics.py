@@ -72,7 +72,7 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales view under the default dashboard filter."""
     view = sales_view(spark, data_dir)
-    states = dashboard.top_states_by_lines(view, DASHBOARD_TOP_STATES)
+    states = dashboard.top_states(view, DASHBOARD_TOP_STATES)
     return dashboard.filter_sales(view, DASHBOARD_DATES, states, [])
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import quality
+from starmart.operators.model import Star
+from starmart.session import checkpoint_dir
 from starmart.plans.ingest import replay_of
 from starmart.plans.warehouse import build_warehouse
 
@@ -56,7 +58,20 @@ def all_checks(star, load_log: DataFrame | None, max_rows: int = FACT_ROW_CEILIN
                quality.check_constraints(star.tables(), load_log)])
 
 
+def materialized(star: Star) -> Star:
+    """The star's tables computed once and saved to the checkpoint folder.
+
+    Forty-odd checks read the same tables; checking saved candidates instead
+    of re-deriving them per check is what the pipeline's gate does too.
+    """
+    checkpoint_dir(star.fact.sparkSession)
+    saved = {name: df.checkpoint(eager=True) for name, df in star.tables().items()}
+    return Star(fact=saved["fact_orders"], dim_date=saved["dim_date"],
+                dim_customer=saved["dim_customer"], dim_product=saved["dim_product"],
+                dim_seller=saved["dim_seller"], dim_geography=saved.get("dim_geography"))
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate report (every check, plus whether all passed)."""
-    wh = build_warehouse(spark, data_dir)
-    return quality.gate_report(all_checks(wh.star, replay_of(spark, data_dir).load_log()))
+    star = materialized(build_warehouse(spark, data_dir).star)
+    return quality.gate_report(all_checks(star, replay_of(spark, data_dir).load_log()))
