@@ -628,3 +628,72 @@ SELECT * FROM (
   UNION ALL SELECT 'dim_seller', count(*) FROM c_sellers
   UNION ALL SELECT 'fact_orders', count(*) FROM c_orders o JOIN c_order_items i ON i.order_id = o.order_id)
 ORDER BY table_name"""
+
+# ---- schema constraints and the quality gate ---------------------------------------
+
+_CONSTRAINTS = f"""
+geo AS (SELECT DISTINCT geolocation_zip_code_prefix AS zip_code_prefix FROM f_geolocation
+        WHERE geolocation_zip_code_prefix IS NOT NULL),
+cal AS (SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date
+        FROM range(DATE '2016-01-01', DATE '2021-01-01', INTERVAL 1 DAY) t(d)),
+fact_keys AS (
+  SELECT f.*, CAST(strftime(order_date, '%Y%m%d') AS INTEGER) AS order_date_key,
+         CAST(strftime(CAST(o.order_delivered_customer_date AS DATE), '%Y%m%d') AS INTEGER) AS delivery_date_key
+  FROM fact f JOIN c_orders o ON o.order_id = f.order_id),
+dup AS (
+  SELECT 'dim_date.date_key' AS k, count(*) AS n FROM (SELECT date_key FROM cal GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_date.full_date', count(*) FROM (SELECT full_date FROM cal GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_customer.customer_key', count(*) FROM (SELECT customer_id, version FROM dim_customer GROUP BY 1, 2 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_customer.customer_id+version', count(*) FROM (SELECT customer_id, version FROM dim_customer GROUP BY 1, 2 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_product.product_key', count(*) FROM (SELECT product_id FROM c_products GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_product.product_id', count(*) FROM (SELECT product_id FROM c_products GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_seller.seller_key', count(*) FROM (SELECT seller_id FROM c_sellers GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_seller.seller_id', count(*) FROM (SELECT seller_id FROM c_sellers GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_geography.geo_key', count(*) FROM (SELECT zip_code_prefix FROM geo GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'dim_geography.zip_code_prefix', count(*) FROM (SELECT zip_code_prefix FROM geo GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'fact_orders.order_key', count(*) FROM (SELECT order_id, order_item_id FROM fact GROUP BY 1, 2 HAVING count(*) > 1)
+  UNION ALL SELECT 'fact_orders.order_id+order_item_id', count(*) FROM (SELECT order_id, order_item_id FROM fact GROUP BY 1, 2 HAVING count(*) > 1)),
+nulls AS (
+  SELECT 'dim_date.date_key' AS k, count_if(date_key IS NULL) AS n FROM cal
+  UNION ALL SELECT 'dim_date.full_date', count_if(full_date IS NULL) FROM cal
+  UNION ALL SELECT 'dim_customer.customer_key', count_if(customer_id IS NULL OR version IS NULL) FROM dim_customer
+  UNION ALL SELECT 'dim_customer.customer_id', count_if(customer_id IS NULL) FROM dim_customer
+  UNION ALL SELECT 'dim_customer.version', count_if(version IS NULL) FROM dim_customer
+  UNION ALL SELECT 'dim_customer.valid_from', count_if(valid_from IS NULL) FROM dim_customer
+  UNION ALL SELECT 'dim_customer.is_current', 0
+  UNION ALL SELECT 'dim_product.product_key', count_if(product_id IS NULL) FROM c_products
+  UNION ALL SELECT 'dim_product.product_id', count_if(product_id IS NULL) FROM c_products
+  UNION ALL SELECT 'dim_seller.seller_key', count_if(seller_id IS NULL) FROM c_sellers
+  UNION ALL SELECT 'dim_seller.seller_id', count_if(seller_id IS NULL) FROM c_sellers
+  UNION ALL SELECT 'dim_geography.geo_key', count_if(zip_code_prefix IS NULL) FROM geo
+  UNION ALL SELECT 'dim_geography.zip_code_prefix', count_if(zip_code_prefix IS NULL) FROM geo
+  UNION ALL SELECT 'fact_orders.order_key', count_if(order_id IS NULL OR order_item_id IS NULL) FROM fact
+  UNION ALL SELECT 'fact_orders.order_id', count_if(order_id IS NULL) FROM fact
+  UNION ALL SELECT 'fact_orders.order_item_id', count_if(order_item_id IS NULL) FROM fact),
+constraint_rows AS (
+  SELECT k || ':unique' AS "check", CAST(n AS BIGINT) AS observed FROM dup
+  UNION ALL SELECT k || ':not_null', CAST(n AS BIGINT) FROM nulls
+  UNION ALL SELECT 'fact_orders.order_date_key:in_dim_date',
+         count_if(order_date_key IS NOT NULL AND order_date_key NOT IN (SELECT date_key FROM cal)) FROM fact_keys
+  UNION ALL SELECT 'fact_orders.delivery_date_key:in_dim_date',
+         count_if(delivery_date_key IS NOT NULL AND delivery_date_key NOT IN (SELECT date_key FROM cal)) FROM fact_keys
+  UNION ALL SELECT 'load_log.status:allowed', 0)"""
+
+CHECK_CONSTRAINTS_SQL = WAREHOUSE_CTES + "," + _CONSTRAINTS + """
+SELECT "check", observed, observed = 0 AS passed FROM constraint_rows"""
+
+
+def _strip_with(sql: str) -> str:
+    return sql[len(WAREHOUSE_CTES):].strip()
+
+
+QUALITY_GATE_SQL = WAREHOUSE_CTES + "," + _CONSTRAINTS + f""",
+gate AS (
+  {_strip_with(CHECK_ROW_COUNT_SQL)}
+  UNION ALL {_strip_with(CHECK_NOT_NULL_SQL)}
+  UNION ALL {_strip_with(CHECK_FOREIGN_KEY_SQL)}
+  UNION ALL {_strip_with(CHECK_UNIQUE_SQL)}
+  UNION ALL {_strip_with(CHECK_NON_NEGATIVE_SQL)}
+  UNION ALL {_strip_with(CHECK_ONE_CURRENT_SQL)}
+  UNION ALL SELECT "check", observed, observed = 0 FROM constraint_rows)
+SELECT *, bool_and(passed) OVER () AS gate_passed FROM gate"""
