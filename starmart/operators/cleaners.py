@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parse import (parse_decimal, parse_double, parse_int,
                                       parse_timestamp)
 from starmart.functions.text import normalize, strip
-from starmart.operators.cleaning import (Cleaned, cleaning_report,
-                                         column_medians, translate_with_fallback)
+from starmart.operators.cleaning import Cleaned, column_medians, translate_with_fallback
 from starmart.operators.dedup import keep_first, keep_last
 
 ORDER_TIMES = [
@@ -50,13 +49,13 @@ def clean_customers(raw: DataFrame) -> Cleaned:
     staged = standardize_customers(
         first.withColumns({"_null_city": _is_null("customer_city"),
                            "_null_state": _is_null("customer_state")}))
-    data = staged.select("customer_id", "customer_unique_id", "customer_zip_code_prefix",
-                         "customer_city", "customer_state")
-    report = lambda: cleaning_report(
-        "customers", raw, staged, F.col("_null_city") + F.col("_null_state"),
+    return Cleaned(
+        "customers", raw, staged, F.lit(True),
+        ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
+         "customer_state"],
+        F.col("_null_city") + F.col("_null_state"),
         notes=[(F.col("_null_city"), "filled %d missing cities with 'unknown'"),
                (F.col("_null_state"), "filled %d missing states with 'UNKNOWN'")])
-    return Cleaned(data, report)
 
 
 def clean_sellers(raw: DataFrame) -> Cleaned:
@@ -67,19 +66,18 @@ def clean_sellers(raw: DataFrame) -> Cleaned:
         "seller_city": normalize(F.coalesce(F.col("seller_city"), F.lit("unknown")), "lower"),
         "seller_state": F.coalesce(normalize("seller_state", "upper"), F.lit("UNKNOWN")),
     })
-    data = staged.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
-    report = lambda: cleaning_report(
-        "sellers", raw, staged, F.col("_null_city") + F.col("_null_state"),
+    return Cleaned(
+        "sellers", raw, staged, F.lit(True),
+        ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"],
+        F.col("_null_city") + F.col("_null_state"),
         notes=[(F.col("_null_city"), "filled %d missing cities with 'unknown'"),
                (F.col("_null_state"), "filled %d missing states with 'UNKNOWN'")])
-    return Cleaned(data, report)
 
 
 def clean_products(raw: DataFrame, category_names: DataFrame) -> Cleaned:
     """Dedup, default and translate the category, parse and median-fill measures.
 
-    The exact medians are one small global aggregate over the deduplicated
-    products, fetched as four numbers and applied as literals.
+    The exact medians are scalar subqueries over the deduplicated products.
     """
     first = keep_first(raw, ["product_id"])
     parsed = first.withColumns({
@@ -94,17 +92,14 @@ def clean_products(raw: DataFrame, category_names: DataFrame) -> Cleaned:
     staged = translated.withColumns(
         {f"_imputed_{c}": F.col(c).isNull().cast("int") for c in PRODUCT_MEASURES})
     staged = staged.withColumns({c: F.coalesce(F.col(c), medians[c]) for c in PRODUCT_MEASURES})
-    data = staged.select(
-        "product_id", "product_category_name", "category_name_en", "product_name_lenght",
-        "product_description_lenght", "product_photos_qty", *PRODUCT_MEASURES)
+    columns = ["product_id", "product_category_name", "category_name_en", "product_name_lenght",
+               "product_description_lenght", "product_photos_qty", *PRODUCT_MEASURES]
     notes = [((~F.col("_translated")).cast("int"), "%d products without an English category name")]
     notes += [(F.col(f"_imputed_{c}"), f"imputed %d {c} values with median %.1f", medians[c])
               for c in PRODUCT_MEASURES]
-    report = lambda: cleaning_report(
-        "products", raw, staged,
-        F.col("_null_category") + F.col("product_weight_g").isNull().cast("int"),
-        notes=notes)
-    return Cleaned(data, report)
+    return Cleaned("products", raw, staged, F.lit(True), columns,
+                   F.col("_null_category") + F.col("product_weight_g").isNull().cast("int"),
+                   notes=notes)
 
 
 def clean_orders(raw: DataFrame) -> Cleaned:
@@ -114,11 +109,9 @@ def clean_orders(raw: DataFrame) -> Cleaned:
     staged = staged.withColumns({c: parse_timestamp(c) for c in ORDER_TIMES})
     staged = staged.withColumn("order_status", F.lower(strip("order_status")))
     dropped = F.col("order_purchase_timestamp").isNull()
-    data = staged.filter(~dropped).select("order_id", "customer_id", "order_status", *ORDER_TIMES)
-    report = lambda: cleaning_report(
-        "orders", raw, staged, F.col("_null_times"), dropped,
-        notes=[(dropped.cast("int"), "dropped %d orders without a purchase time")])
-    return Cleaned(data, report)
+    return Cleaned("orders", raw, staged, ~dropped,
+                   ["order_id", "customer_id", "order_status", *ORDER_TIMES], F.col("_null_times"),
+                   notes=[(dropped.cast("int"), "dropped %d orders without a purchase time")])
 
 
 def clean_order_items(raw: DataFrame) -> Cleaned:
@@ -129,13 +122,10 @@ def clean_order_items(raw: DataFrame) -> Cleaned:
         "freight_value": F.coalesce(parse_decimal("freight_value"), F.lit(0).cast("decimal(18,2)")),
     })
     dropped = F.col("price").isNull()
-    data = staged.filter(~dropped).select(
-        "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
-        "price", "freight_value")
-    report = lambda: cleaning_report(
-        "order_items", raw, staged, F.col("_nulls"), dropped,
-        notes=[(dropped.cast("int"), "dropped %d lines without a valid price")])
-    return Cleaned(data, report)
+    return Cleaned("order_items", raw, staged, ~dropped,
+                   ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
+                    "price", "freight_value"], F.col("_nulls"),
+                   notes=[(dropped.cast("int"), "dropped %d lines without a valid price")])
 
 
 def clean_order_payments(raw: DataFrame) -> Cleaned:
@@ -146,12 +136,10 @@ def clean_order_payments(raw: DataFrame) -> Cleaned:
         "payment_installments": F.coalesce(parse_int("payment_installments"), F.lit(1)),
         "payment_type": F.coalesce(normalize("payment_type", "lower"), F.lit("unknown")),
     })
-    data = staged.select("order_id", "payment_sequential", "payment_type",
-                         "payment_installments", "payment_value")
-    report = lambda: cleaning_report(
-        "order_payments", raw, staged, F.col("_nulls"),
-        notes=[(F.col("_nulls"), "filled %d missing payment values with 0")])
-    return Cleaned(data, report)
+    return Cleaned("order_payments", raw, staged, F.lit(True),
+                   ["order_id", "payment_sequential", "payment_type", "payment_installments",
+                    "payment_value"], F.col("_nulls"),
+                   notes=[(F.col("_nulls"), "filled %d missing payment values with 0")])
 
 
 def clean_order_reviews(raw: DataFrame) -> Cleaned:
@@ -161,13 +149,11 @@ def clean_order_reviews(raw: DataFrame) -> Cleaned:
         "review_score": parse_int("review_score"),
     })
     dropped = F.col("review_score").isNull()
-    data = staged.filter(~dropped).select(
-        "order_id", "review_id", "review_score", "review_comment_title",
-        "review_comment_message", "review_creation_date", "review_answer_timestamp")
-    report = lambda: cleaning_report(
-        "order_reviews", raw, staged, F.col("_nulls"), dropped,
-        notes=[(dropped.cast("int"), "dropped %d reviews without a valid score")])
-    return Cleaned(data, report)
+    return Cleaned("order_reviews", raw, staged, ~dropped,
+                   ["order_id", "review_id", "review_score", "review_comment_title",
+                    "review_comment_message", "review_creation_date", "review_answer_timestamp"],
+                   F.col("_nulls"),
+                   notes=[(dropped.cast("int"), "dropped %d reviews without a valid score")])
 
 
 CLEANERS = {

@@ -7,9 +7,7 @@ short compositions of them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, LongType, StringType, StructField,
                                StructType)
@@ -30,23 +28,74 @@ REPORT_SCHEMA = StructType([
 
 
 class Cleaned:
-    """A cleaned table and its one-row cleaning report.
-
-    The report plan is built on first access only, since most consumers of a
-    clean table never ask for it.
+    """A cleaner's result: the clean table and its one-row cleaning report.
+
+    ``staged`` holds one row per key after deduplication and parsing; rows
+    where ``keep`` is false are dropped for a missing required value, and
+    ``columns`` are the clean table's columns. The report needs the raw input
+    and a handful of counts over ``staged``: either as its own plan
+    (:attr:`report`), or collected while the clean table is written
+    (:meth:`observed` then :meth:`report_from`), which reads the input once.
     """
 
-    def __init__(self, data: DataFrame, report: Callable[[], DataFrame]):
-        self.data = data
-        self._report_fn = report
+    def __init__(self, table: str, raw: DataFrame, staged: DataFrame, keep: Column,
+                 columns: list[str], nulls_handled: Column, notes: list[tuple] | None = None):
+        self.table = table
+        self.raw = raw
+        self.staged = staged
+        self.keep = keep
+        self.columns = columns
+        self.nulls_handled = nulls_handled
+        self.notes = notes or []
+        self.data = staged.filter(keep).select(*columns)
         self._report: DataFrame | None = None
 
+    def _aggs(self) -> list[Column]:
+        aggs = [F.count(F.lit(1)).alias("kept"),
+                F.sum(self.nulls_handled.cast("long")).alias("nulls_handled"),
+                F.count_if(~self.keep).alias("rows_dropped")]
+        return aggs + [F.sum(note[0].cast("long")).alias(f"_note{i}") for i, note in enumerate(self.notes)]
+
     @property
     def report(self) -> DataFrame:
         if self._report is None:
-            self._report = self._report_fn()
+            raw_counts = self.raw.agg(F.count(F.lit(1)).alias("rows_in"))
+            staged_counts = self.staged.agg(*self._aggs())
+            totals = raw_counts.unionByName(staged_counts, allowMissingColumns=True).agg(
+                *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in self._count_names()])
+            self._report = self._finish(totals)
         return self._report
 
+    def observed(self, observation: Observation) -> DataFrame:
+        """The clean table, counting the report's figures as it is computed."""
+        return self.staged.observe(observation, *self._aggs()).filter(self.keep).select(*self.columns)
+
+    def report_from(self, spark, observation: Observation, rows_in: int) -> DataFrame:
+        """The report row from an observed write and the raw row count."""
+        got = observation.get
+        values = [rows_in] + [int(got.get(c) or 0) for c in self._count_names()[1:]]
+        schema = ", ".join(f"{c} long" for c in self._count_names())
+        return self._finish(spark.createDataFrame([tuple(values)], schema))
+
+    def _count_names(self) -> list[str]:
+        return (["rows_in", "kept", "nulls_handled", "rows_dropped"]
+                + [f"_note{i}" for i in range(len(self.notes))])
+
+    def _finish(self, totals: DataFrame) -> DataFrame:
+        note_cols = [F.when(F.col(f"_note{i}") > 0,
+                            F.format_string(note[1], F.col(f"_note{i}"), *note[2:]))
+                     for i, note in enumerate(self.notes)]
+        notes_col = (F.array_compact(F.array(*note_cols)) if note_cols
+                     else F.array().cast(ArrayType(StringType())))
+        return totals.select(
+            F.lit(self.table).alias("table"),
+            F.col("rows_in"),
+            (F.col("kept") - F.col("rows_dropped")).alias("rows_out"),
+            F.col("nulls_handled"),
+            (F.col("rows_in") - F.col("kept")).alias("duplicates_removed"),
+            F.col("rows_dropped"),
+            notes_col.alias("notes"))
+
 
 def normalize_text(df: DataFrame, rules: dict[str, str]) -> DataFrame:
     """Strip white space and set case per column: ``lower``, ``upper``, ``keep``."""
@@ -125,45 +174,6 @@ def translate_with_fallback(df: DataFrame, lookup: DataFrame, key: str,
     return result.drop("_lookup_key", "_translated_value")
 
 
-def cleaning_report(table: str, raw: DataFrame, staged: DataFrame,
-                    nulls_handled: Column, dropped: Column | None = None,
-                    notes: list[tuple] | None = None) -> DataFrame:
-    """One report row for a cleaner.
-
-    ``raw`` is the input with repeats; ``staged`` holds one row per key after
-    deduplication and parsing, before rows with missing required values are
-    dropped. ``nulls_handled`` is a per-row count and ``dropped`` a per-row
-    flag on ``staged``. ``notes`` pairs a per-row count on ``staged`` with a
-    format string taking that count's total; a note shows only when non-zero.
-    """
-    notes = notes or []
-    dropped = dropped if dropped is not None else F.lit(False)
-    raw_counts = raw.agg(F.count(F.lit(1)).alias("rows_in"))
-    aggs = [F.count(F.lit(1)).alias("kept"),
-            F.sum(nulls_handled.cast("long")).alias("nulls_handled"),
-            F.count_if(dropped).alias("rows_dropped")]
-    aggs += [F.sum(note[0].cast("long")).alias(f"_note{i}") for i, note in enumerate(notes)]
-    staged_counts = staged.agg(*aggs)
-    totals = (raw_counts.unionByName(staged_counts, allowMissingColumns=True)
-              .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-                     for c in ["rows_in", "kept", "nulls_handled", "rows_dropped"]
-                     + [f"_note{i}" for i in range(len(notes))]]))
-    note_cols = [F.when(F.col(f"_note{i}") > 0,
-                        F.format_string(note[1], F.col(f"_note{i}"), *note[2:]))
-                 for i, note in enumerate(notes)]
-    notes_col = (F.array_compact(F.array(*note_cols)) if note_cols
-                 else F.array().cast(ArrayType(StringType())))
-    return totals.select(
-        F.lit(table).alias("table"),
-        F.col("rows_in"),
-        (F.col("kept") - F.col("rows_dropped")).alias("rows_out"),
-        F.col("nulls_handled"),
-        (F.col("rows_in") - F.col("kept")).alias("duplicates_removed"),
-        F.col("rows_dropped"),
-        notes_col.alias("notes"),
-    )
-
-
 def with_total(reports: DataFrame) -> DataFrame:
     """Append a ``total`` row summing the count columns of per-table reports."""
     counts = ["rows_in", "rows_out", "nulls_handled", "duplicates_removed", "rows_dropped"]

@@ -29,7 +29,6 @@ from starmart.functions.parse import parse_timestamp
 from starmart.operators import incremental as inc
 from starmart.operators import merge, model, quality
 from starmart.operators.cleaners import clean_all
-from starmart.operators.cleaning import with_total
 from starmart.operators.model import FACT_COLUMNS, Star
 from starmart.plans.quality import FACT_ROW_CEILING, all_checks
 from starmart.sources import store
@@ -158,13 +157,21 @@ class Warehouse:
     # ---- clean -------------------------------------------------------------
 
     def run_clean(self, publish: bool = True) -> tuple[DataFrame, dict[str, str]]:
-        """Clean the staged tables; returns the seven reports and new versions."""
+        """Clean the staged tables; returns the seven reports and new versions.
+
+        Each clean table is written once; the report's counts are observed
+        during that write, and only the raw row count is a separate (cheap)
+        aggregate, so the staged data is not cleaned twice.
+        """
         feeds = {f: self.staged(f) for f in FEED_COLUMNS}
         cleaned = clean_all(feeds)
-        written = {f"clean/{t}": self.tables.write(f"clean/{t}", cleaned[t].data) for t in CLEAN_TABLES}
-        reports = None
+        written, reports = {}, None
         for t in CLEAN_TABLES:
-            reports = cleaned[t].report if reports is None else reports.unionByName(cleaned[t].report)
+            obs = Observation(f"clean_{t}")
+            written[f"clean/{t}"] = self.tables.write(f"clean/{t}", cleaned[t].observed(obs))
+            rows_in = feeds[t].count()
+            rep = cleaned[t].report_from(self.spark, obs, rows_in)
+            reports = rep if reports is None else reports.unionByName(rep)
         written["clean/cleaning_report"] = self.tables.write("clean/cleaning_report", reports.coalesce(1))
         if publish:
             self.tables.publish(written)
