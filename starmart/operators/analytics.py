@@ -157,6 +157,26 @@ def review_by_delivery(star: Star) -> DataFrame:
             .orderBy("delivery_outcome"))
 
 
+def seller_performance(star: Star) -> DataFrame:
+    """Per seller: live lines, revenue, mean delivery days and late share.
+
+    Grouping aggregates partially on every map task, so a seller holding a
+    large share of the lines is pre-reduced before the shuffle.
+    """
+    lines = star.fact.filter(is_live() & F.col("seller_key").isNotNull()).select(
+        "seller_key", revenue().alias("revenue"), "delivery_days", "is_late")
+    per_seller = lines.groupBy("seller_key").agg(
+        F.count(F.lit(1)).alias("line_items"), money_sum(F.col("revenue")).alias("revenue"),
+        F.sum("delivery_days").alias("_days"), F.count("delivery_days").alias("_n"),
+        F.count_if(F.col("is_late")).alias("_late"), F.count("is_late").alias("_known"))
+    sellers = star.dim_seller.select("seller_key", "seller_id", "seller_state")
+    return (per_seller.join(sellers, "seller_key")
+            .select("seller_id", "seller_state", "line_items", "revenue",
+                    round_ratio(F.col("_days"), F.col("_n"), 1).alias("avg_delivery_days"),
+                    round_ratio(F.col("_late") * 100, F.col("_known"), 1).alias("pct_late_deliveries"))
+            .orderBy(F.desc("revenue"), F.asc("seller_id")))
+
+
 def fact_with_customer_as_of(fact: DataFrame, orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Each fact line with the customer version valid on its purchase date."""
     from starmart.operators.merge import lookup_key_as_of

@@ -64,7 +64,8 @@ def filter_sales(view: DataFrame, dates: tuple[date | None, date | None] | None
         start, end = dates
         out = out.filter(F.col("order_date").between(F.lit(start), F.lit(end)))
     if isinstance(states, DataFrame):
-        out = out.join(F.broadcast(states.select("customer_state")), "customer_state", "left_semi")
+        out = (out.join(F.broadcast(states.select("customer_state")), "customer_state", "left_semi")
+               .select(*view.columns))
     elif states:
         out = out.filter(F.col("customer_state").isin(list(states)))
     if categories:

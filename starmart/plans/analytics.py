@@ -59,6 +59,11 @@ def review_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.review_by_delivery(build_warehouse(spark, data_dir).star)
 
 
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live lines, revenue, delivery days and late share per seller."""
+    return analytics.seller_performance(build_warehouse(spark, data_dir).star)
+
+
 # ---- dashboard -----------------------------------------------------------
 
 def sales_view(spark: SparkSession, data_dir: str) -> DataFrame:

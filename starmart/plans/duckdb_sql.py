@@ -697,3 +697,12 @@ gate AS (
   UNION ALL {_strip_with(CHECK_ONE_CURRENT_SQL)}
   UNION ALL SELECT "check", observed, observed = 0 FROM constraint_rows)
 SELECT *, bool_and(passed) OVER () AS gate_passed FROM gate"""
+
+SELLER_PERFORMANCE_SQL = _with(f"""
+SELECT sell_id AS seller_id, s.seller_state, count(*) AS line_items,
+       CAST(sum(price + freight_value) AS DECIMAL(18,2)) AS revenue,
+       {_ratio('sum(delivery_days)', 'count(delivery_days)', 1)} AS avg_delivery_days,
+       {_ratio('100 * count_if(is_late)', 'count(is_late)', 1)} AS pct_late_deliveries
+FROM fact JOIN c_sellers s ON s.seller_id = fact.sell_id
+WHERE order_status IS NOT NULL AND order_status NOT IN ('canceled', 'unavailable')
+GROUP BY 1, 2 ORDER BY 4 DESC, 1""")
