@@ -4,8 +4,8 @@ All state lives under one warehouse root (a shared folder):
 
 * ``raw/<feed>``      staged deliveries. Full-refresh feeds are versioned
                       tables; incremental feeds are append-only, one
-                      partition per extract run, so a retried run replaces
-                      its own rows.
+                      published partition per extract run, so a retried run
+                      replaces its own rows.
 * ``clean/<table>``   the seven clean tables and ``cleaning_report``.
 * ``<table>``         warehouse tables; ``fact_orders`` is partitioned by
                       ``order_month``.
@@ -89,22 +89,19 @@ class Warehouse:
     # ---- extract -----------------------------------------------------------
 
     def staged(self, feed: str) -> DataFrame:
-        """The staged rows of a feed (incremental feeds: successful runs only)."""
-        if feed in FULL_REFRESH_FEEDS:
-            return self.tables.read(f"raw/{feed}")
-        path = f"{self.root}/raw/{feed}"
-        if not self.tables.fs.exists(path):
+        """The published staged rows of a feed."""
+        name = f"raw/{feed}"
+        if not self.tables.has(name):
             return self.spark.createDataFrame([], read_feed_schema(feed))
-        ok_runs = (self.load_log().filter((F.col("table_name") == feed) & (F.col("status") == "success"))
-                   .select(store.batch_id("run_started_at").alias("_run")).distinct())
-        rows = self.spark.read.parquet(path).withColumn("_run", F.col("_run").cast("string"))
-        return rows.join(ok_runs, "_run", "left_semi").drop("_run")
+        return self.tables.read(name).drop("_run")
 
     def run_extract(self, data_dir: str, run_at: datetime) -> DataFrame:
         """One extract run; returns rows loaded per table.
 
-        Marks come from the load log and are advanced (log rows appended)
-        only after every feed of the run is written. Re-running with the same
+        Marks come from the load log. Every feed of the run is written as an
+        unpublished version first; the staged rows, the full refreshes and the
+        load-log rows (which advance the marks) are then published together,
+        so a failed run leaves nothing visible, and re-running with the same
         ``run_at`` replaces the run's own staged rows.
         """
         spark = self.spark
@@ -121,6 +118,7 @@ class Warehouse:
                 published[f"raw/{feed}"] = self.tables.write(
                     f"raw/{feed}", rows.observe(obs, F.count(F.lit(1)).alias("n")))
                 counts[feed] = obs.get["n"]
+            run_parts: dict[str, dict[str, str]] = {}
             for feed, ts_col in TIMESTAMP_FEEDS.items():
                 rows = read_feed(spark, data_dir, feed, validate=True)
                 ts = parse_timestamp(ts_col)
@@ -128,18 +126,21 @@ class Warehouse:
                           .withColumn("_loaded_at", _ts_lit(run_at)).withColumn("_run", F.lit(run_key)))
                 obs = Observation(f"extract_{feed}")
                 picked = picked.observe(obs, F.count(F.lit(1)).alias("n"), F.max(ts).alias("mark"))
-                self._write_run(feed, picked)
+                run_parts[feed] = self.tables.write_parts(f"raw/{feed}", picked.coalesce(1), "_run")
                 counts[feed] = obs.get["n"]
                 new_marks[feed] = obs.get["mark"] or marks[feed]
-            loaded_ids = (self.spark.read.parquet(f"{self.root}/raw/orders")
-                          .filter(F.col("_run").cast("string") == run_key).select("order_id"))
+            loaded_ids = (spark.read.parquet(*run_parts["orders"].values()).select("order_id")
+                          if run_parts["orders"] else spark.createDataFrame([], "order_id string"))
             for feed in CHILD_FEEDS:
                 rows = read_feed(spark, data_dir, feed, validate=True)
                 picked = (rows.join(loaded_ids, "order_id", "left_semi")
                           .withColumn("_loaded_at", _ts_lit(run_at)).withColumn("_run", F.lit(run_key)))
                 obs = Observation(f"extract_{feed}")
-                self._write_run(feed, picked.observe(obs, F.count(F.lit(1)).alias("n")))
+                run_parts[feed] = self.tables.write_parts(
+                    f"raw/{feed}", picked.observe(obs, F.count(F.lit(1)).alias("n")).coalesce(1), "_run")
                 counts[feed] = obs.get["n"]
+            for feed, parts in run_parts.items():
+                published[f"raw/{feed}"] = self.tables.merged_parts(f"raw/{feed}", parts)
         except Exception as err:
             failed = [(t, run_at, 0, "failed", run_at, str(err)[:1000]) for t in FEED_COLUMNS]
             self.tables.publish({"load_log": self._append("load_log", self._log_rows(failed))})
@@ -150,10 +151,6 @@ class Warehouse:
         return spark.createDataFrame([(t, counts[t]) for t in FEED_COLUMNS],
                                      "table_name string, rows_loaded bigint")
 
-    def _write_run(self, feed: str, rows: DataFrame) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_run").parquet(f"{self.root}/raw/{feed}"))
-
     # ---- clean -------------------------------------------------------------
 
     def run_clean(self, publish: bool = True) -> tuple[DataFrame, dict[str, str]]:

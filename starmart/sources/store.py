@@ -10,8 +10,10 @@ files. Only committed folders (those with Spark's ``_SUCCESS`` marker) are
 ever named, so a write that died half-way is simply never published.
 
 Staging tables are append-only and keyed by delivery batch: each batch is a
-partition, written with dynamic partition overwrite, so re-running a batch
-replaces it instead of adding copies.
+partition of some version folder, and the manifest names the folder of every
+batch. Staging a batch again (a restarted run) writes it to a new folder and
+repoints the manifest, so the batch is replaced, never doubled, and no file
+is ever deleted.
 """
 
 from __future__ import annotations
@@ -117,6 +119,22 @@ class TableStore:
         self.write(MANIFEST, df.coalesce(1))
         self._manifest = current
 
+    def write_parts(self, name: str, df: DataFrame, partition_by: str) -> dict[str, str]:
+        """Write ``df`` as a new version partitioned by one column.
+
+        Returns partition value -> folder for the partitions written; nothing
+        is published yet.
+        """
+        path = self.write(name, df, partition_by=partition_by)
+        prefix = f"{partition_by}="
+        return {d[len(prefix):]: f"{path}/{d}" for d in self.fs.list_dirs(path) if d.startswith(prefix)}
+
+    def merged_parts(self, name: str, parts: dict[str, str]) -> dict[str, str]:
+        """The table's published partitions with ``parts`` added or replaced."""
+        current = {k: v for k, v in self.published().get(name, {}).items() if k is not None}
+        current.update(parts)
+        return current
+
     def read(self, name: str) -> DataFrame:
         """The published contents of a table."""
         parts = self.published().get(name)
@@ -137,25 +155,24 @@ def batch_id(ts_col: str = "received_at"):
     return F.date_format(F.col(ts_col), "yyyyMMddHHmmss")
 
 
-def stage_batches(df: DataFrame, path: str, loaded_at: str = "received_at") -> DataFrame:
-    """Append delivery batches to an append-only staging table.
+def stage_batches(tables: TableStore, name: str, df: DataFrame,
+                  loaded_at: str = "received_at") -> DataFrame:
+    """Append delivery batches to an append-only staging table and publish them.
 
     Each batch lands in its own partition, stamped ``_loaded_at``; rows are
-    never deduplicated. Dynamic partition overwrite replaces exactly the
-    batches being written, so a batch that is staged again (a restarted run)
-    replaces its earlier copy and nothing is doubled. Returns the rows
-    written, as a DataFrame.
+    never deduplicated. A batch staged again replaces its earlier copy in the
+    manifest, so nothing is doubled. Returns the published staging table.
     """
     staged = (df.withColumn("_loaded_at", F.col(loaded_at))
               .withColumn("_batch", batch_id(loaded_at)))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_batch").parquet(path))
-    return staged.drop("_batch")
+    parts = tables.write_parts(name, staged.repartition("_batch"), "_batch")
+    tables.publish({name: tables.merged_parts(name, parts)})
+    return read_staged(tables, name)
 
 
-def read_staged(spark: SparkSession, path: str) -> DataFrame:
-    """All staged rows of a staging table."""
-    return spark.read.parquet(path).drop("_batch")
+def read_staged(tables: TableStore, name: str) -> DataFrame:
+    """All published rows of a staging table."""
+    return tables.read(name).drop("_batch")
 
 
 def stamp(df: DataFrame, loaded_at: datetime) -> DataFrame:

@@ -66,9 +66,20 @@ def test_refresh_rewrites_only_changed_months(spark, small_dir):
 
 
 def test_staging_a_batch_twice_adds_nothing(spark, small_dir):
-    path = os.path.join(tempfile.mkdtemp(prefix="starmart-stage-"), "orders")
+    tables = store.TableStore(spark, tempfile.mkdtemp(prefix="starmart-stage-"))
     orders = warehouse.build_warehouse(spark, small_dir).feeds["orders"]
-    store.stage_batches(orders, path)
+    store.stage_batches(tables, "orders", orders)
     newest = orders.agg(F.max("received_at")).first()[0]
-    store.stage_batches(orders.filter(F.col("received_at") == F.lit(newest)), path)
-    assert store.read_staged(spark, path).count() == orders.count()
+    staged = store.stage_batches(tables, "orders", orders.filter(F.col("received_at") == F.lit(newest)))
+    assert staged.count() == orders.count()
+
+
+def test_retried_extract_run_replaces_its_rows(spark, small_dir):
+    wh = pipeline.Warehouse(spark, tempfile.mkdtemp(prefix="starmart-retry-"))
+    run_at = pipeline._run_time(spark, small_dir)
+    first = {r["table_name"]: r["rows_loaded"] for r in wh.run_extract(small_dir, run_at).collect()}
+    assert wh.staged("orders").count() == first["orders"]
+    again = {r["table_name"]: r["rows_loaded"] for r in wh.run_extract(small_dir, run_at).collect()}
+    assert again["orders"] == 0 and again["customers"] == first["customers"]
+    assert wh.staged("orders").count() == first["orders"]
+    assert wh.staged("order_items").count() == first["order_items"]
