@@ -1,5 +1,7 @@
 """Golden cases for the table cleaners, with their reports."""
 
+# All ids, cities, prices and times below are made up for the tests.
+
 from datetime import datetime
 from decimal import Decimal
 

@@ -1,6 +1,8 @@
 """Edge cases: CSV binding and quoting, median fill, empty filters, NULL
 shares sorted first, and sparse cohort offsets."""
 
+# All ids, cities, prices and times below are made up for the tests.
+
 import os
 import tempfile
 from datetime import date, datetime

@@ -1,3 +1,7 @@
+"""Column helpers: stripping, strict parsing and exact rounding."""
+
+# All values below are made up for the tests.
+
 from decimal import Decimal
 from datetime import datetime
 

@@ -1,5 +1,7 @@
 """The set-wise replay of daily extract runs equals running them one by one."""
 
+# All ids, cities, prices and times below are made up for the tests.
+
 from datetime import datetime
 
 from pyspark.sql import functions as F

@@ -1,6 +1,8 @@
 """Dimensional model and merges, including a brute-force check of the
 type-2 history against one merge per delivery batch."""
 
+# All ids, cities, prices and times below are made up for the tests.
+
 import random
 from datetime import date, datetime
 

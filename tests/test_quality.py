@@ -1,5 +1,7 @@
 """Each check passes on clean data and fails on a seeded fault."""
 
+# All ids, cities, prices and times below are made up for the tests.
+
 from datetime import date
 
 import pytest
