@@ -706,3 +706,30 @@ SELECT sell_id AS seller_id, s.seller_state, count(*) AS line_items,
 FROM fact JOIN c_sellers s ON s.seller_id = fact.sell_id
 WHERE order_status IS NOT NULL AND order_status NOT IN ('canceled', 'unavailable')
 GROUP BY 1, 2 ORDER BY 4 DESC, 1""")
+
+# The warehouse one pipeline run loads: clean tables from the extract's staged
+# rows, and one customer version per customer opened on the load date.
+_SNAPSHOT_CUSTOMERS = """
+dim_customer AS (
+  SELECT customer_id, customer_city, customer_state, customer_zip_code_prefix AS customer_zip_prefix,
+         DATE '2018-10-20' AS valid_from, CAST(NULL AS DATE) AS valid_to, 1 AS version
+  FROM c_customers)"""
+
+_RUN_WAREHOUSE = ("WITH " + _feed_ctes() + "," + _STAGED + "," + _STAGED_CLEAN + ","
+                  + _SNAPSHOT_CUSTOMERS + "," + _FACT)
+
+
+def _on_run_warehouse(sql: str) -> str:
+    return _RUN_WAREHOUSE + _strip_with(sql)
+
+
+RUN_END_TO_END_SQL = _RUN_WAREHOUSE + "," + _CONSTRAINTS.replace("FROM f_geolocation", "FROM s_geolocation") + f""",
+gate AS (
+  {_strip_with(CHECK_ROW_COUNT_SQL)}
+  UNION ALL {_strip_with(CHECK_NOT_NULL_SQL)}
+  UNION ALL {_strip_with(CHECK_FOREIGN_KEY_SQL)}
+  UNION ALL {_strip_with(CHECK_UNIQUE_SQL)}
+  UNION ALL {_strip_with(CHECK_NON_NEGATIVE_SQL)}
+  UNION ALL {_strip_with(CHECK_ONE_CURRENT_SQL)}
+  UNION ALL SELECT "check", observed, observed = 0 FROM constraint_rows)
+SELECT *, bool_and(passed) OVER () AS gate_passed FROM gate"""
