@@ -733,3 +733,46 @@ gate AS (
   UNION ALL {_strip_with(CHECK_ONE_CURRENT_SQL)}
   UNION ALL SELECT "check", observed, observed = 0 FROM constraint_rows)
 SELECT *, bool_and(passed) OVER () AS gate_passed FROM gate"""
+
+# ---- natural-key content of tables whose keys are hashes ---------------------------
+# These state everything but the surrogate keys; tests map the keys back to
+# natural ids before comparing.
+
+CUSTOMER_HISTORY_NATURAL_SQL = _with("""
+SELECT customer_id, customer_city, customer_state, customer_zip_prefix, valid_from, valid_to,
+       valid_to IS NULL AS is_current, version
+FROM dim_customer""")
+
+FACT_ORDERS_NATURAL_SQL = _with("""
+SELECT f.order_id, f.order_item_id, f.cust_id AS customer_id, cur.version AS customer_version,
+       f.prod_id AS product_id, f.sell_id AS seller_id,
+       CAST(strftime(f.order_date, '%Y%m%d') AS INTEGER) AS order_date_key,
+       CAST(strftime(CAST(o.order_delivered_customer_date AS DATE), '%Y%m%d') AS INTEGER) AS delivery_date_key,
+       f.order_status, f.price, f.freight_value, f.payment_value, f.payment_type, f.installments,
+       f.review_score, f.delivery_days, f.is_late,
+       CAST(year(f.order_date) * 100 + month(f.order_date) AS INTEGER) AS order_month
+FROM fact f JOIN c_orders o ON o.order_id = f.order_id
+LEFT JOIN dim_customer cur ON cur.customer_id = f.cust_id AND cur.valid_to IS NULL""")
+
+LOOKUP_AS_OF_NATURAL_SQL = _with("""
+SELECT o.order_id, o.customer_id, dc.version
+FROM c_orders o LEFT JOIN dim_customer dc ON dc.customer_id = o.customer_id
+  AND (dc.version = 1 OR dc.valid_from <= CAST(o.order_purchase_timestamp AS DATE))
+  AND (dc.valid_to IS NULL OR CAST(o.order_purchase_timestamp AS DATE) < dc.valid_to)""")
+
+GEOGRAPHY_NATURAL_SQL = _with("""
+SELECT zip, city, state, lat, lng FROM (
+  SELECT geolocation_zip_code_prefix AS zip,
+         avg(CAST(geolocation_lat AS DECIMAL(38,18))) ::DOUBLE AS lat,
+         avg(CAST(geolocation_lng AS DECIMAL(38,18))) ::DOUBLE AS lng
+  FROM f_geolocation WHERE geolocation_zip_code_prefix IS NOT NULL GROUP BY 1) g
+LEFT JOIN (SELECT zip, city FROM (
+    SELECT geolocation_zip_code_prefix AS zip, geolocation_city AS city,
+           row_number() OVER (PARTITION BY geolocation_zip_code_prefix ORDER BY count(*) DESC, geolocation_city) AS r
+    FROM f_geolocation WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_city IS NOT NULL
+    GROUP BY 1, 2) WHERE r = 1) c USING (zip)
+LEFT JOIN (SELECT zip, state FROM (
+    SELECT geolocation_zip_code_prefix AS zip, geolocation_state AS state,
+           row_number() OVER (PARTITION BY geolocation_zip_code_prefix ORDER BY count(*) DESC, geolocation_state) AS r
+    FROM f_geolocation WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_state IS NOT NULL
+    GROUP BY 1, 2) WHERE r = 1) s USING (zip)""")
