@@ -45,7 +45,15 @@ def parse_int(col: Column | str) -> Column:
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(DecimalType(38, 10)).try_cast("int"))
 
 
-def parse_timestamp(col: Column | str) -> Column:
-    """Parse a wall-clock time (no zone); NULL unless it names a real instant."""
+def parse_timestamp(col: Column | str, fmt: str | None = None) -> Column:
+    """Parse a wall-clock time (no zone); NULL unless it names a real instant.
+
+    Without ``fmt`` the accepted forms are ``yyyy-MM-dd HH:mm:ss``, the same
+    with ``T``, and ``yyyy-MM-dd``, optionally with a fraction of a second.
+    With ``fmt`` (a Spark datetime pattern such as ``dd/MM/yyyy HH:mm``) each
+    value is parsed by that pattern instead.
+    """
     s = strip(_col(col))
+    if fmt:
+        return F.try_to_timestamp(s, F.lit(fmt)).cast("timestamp_ntz")
     return F.when(s.rlike(TIMESTAMP_PATTERN), s.try_cast("timestamp_ntz"))

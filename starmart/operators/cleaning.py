@@ -125,8 +125,13 @@ def coerce_numeric(df: DataFrame, targets: dict[str, str]) -> DataFrame:
     return coerce(df, targets)
 
 
-def coerce_timestamps(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Parse wall-clock times row by row; anything malformed becomes NULL."""
+def coerce_timestamps(df: DataFrame, cols: list[str], fmt: str | None = None) -> DataFrame:
+    """Parse wall-clock times row by row; anything malformed becomes NULL.
+
+    ``fmt`` optionally gives an explicit Spark datetime pattern.
+    """
+    if fmt:
+        return df.withColumns({c: parse_timestamp(c, fmt) for c in cols})
     return coerce(df, {c: "timestamp" for c in cols})
 
 

@@ -38,7 +38,7 @@ LOG_COLUMNS = ["id", "table_name", "last_loaded_at", "rows_loaded", "status",
 
 
 def _epoch():
-    return F.lit(EPOCH).cast("timestamp_ntz")
+    return F.lit(EPOCH.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def runs_from(feed: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ LOAD_AS_OF = date(2018, 10, 20)
 
 
 def _ts_lit(value: datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 class Warehouse:

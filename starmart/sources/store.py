@@ -176,4 +176,4 @@ def read_staged(tables: TableStore, name: str) -> DataFrame:
 
 
 def stamp(df: DataFrame, loaded_at: datetime) -> DataFrame:
-    return df.withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
+    return df.withColumn("_loaded_at", F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz"))

@@ -56,3 +56,18 @@ def test_round_ratio_half_away_from_zero(spark):
                                "n long, d long")
     got = [r[0] for r in df.select(round_ratio(F.col("n"), F.col("d"), 2)).collect()]
     assert got == [1.01, -1.01, 0.33, 0.67, None, None]
+
+
+def test_parse_timestamp_with_a_format(spark):
+    got = _one(spark, ["31/01/2018 10:00", "31/02/2018 10:00", "2018-01-31 10:00:00"],
+               lambda c: parse_timestamp(c, "dd/MM/yyyy HH:mm"))
+    assert got == [datetime(2018, 1, 31, 10), None, None]
+
+
+def test_repeated_lookup_name_is_an_error(spark):
+    import pytest
+    from starmart.operators.cleaning import translate_with_fallback
+    cats = spark.createDataFrame([("a",), ("b",)], "category string")
+    lookup = spark.createDataFrame([("a", "x"), ("a", "y")], "k string, v string")
+    with pytest.raises(Exception):
+        translate_with_fallback(cats, lookup, "category", "k", "v", "en").collect()
