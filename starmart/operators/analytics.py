@@ -72,11 +72,21 @@ def _delivery_stats(lines: DataFrame, group: str) -> DataFrame:
             .orderBy(F.desc_nulls_first("pct_late_deliveries"), F.asc(group)))
 
 
+def with_customer(star: Star, cols: list[str]) -> DataFrame:
+    """Fact lines inner-joined to their customer version, with ``cols`` of it.
+
+    Uses the customer columns carried by ``star.lines`` when present, and
+    joins the dimension on ``customer_key`` otherwise.
+    """
+    if star.lines is not None:
+        return star.lines.filter(F.col("customer_key").isNotNull())
+    cust = star.dim_customer.select("customer_key", *cols)
+    return star.fact.join(cust, "customer_key")
+
+
 def delivery_by_state(star: Star) -> DataFrame:
-    lines = star.fact.filter(F.col("delivery_days").isNotNull()).select(
-        "customer_key", "delivery_days", "is_late")
-    cust = star.dim_customer.select("customer_key", "customer_state")
-    return _delivery_stats(lines.join(cust, "customer_key"), "customer_state")
+    lines = with_customer(star, ["customer_state"]).filter(F.col("delivery_days").isNotNull())
+    return _delivery_stats(lines.select("customer_state", "delivery_days", "is_late"), "customer_state")
 
 
 def delivery_by_state_as_of(star: Star, lines_as_of: DataFrame) -> DataFrame:
@@ -115,22 +125,22 @@ def _retention(activity: DataFrame, identity: str) -> DataFrame:
 
 
 def _line_months(star: Star) -> DataFrame:
+    """Lines with a customer version: customer id and calendar month."""
     cal = calendar(star).select(F.col("date_key").alias("order_date_key"),
                                 F.trunc("full_date", "month").alias("month"))
-    return star.fact.select("customer_key", "order_date_key").join(cal, "order_date_key")
+    lines = with_customer(star, ["customer_id"]).select("customer_id", "order_date_key")
+    return lines.join(cal, "order_date_key")
 
 
 def cohort_retention(star: Star) -> DataFrame:
-    cust = star.dim_customer.select("customer_key", "customer_id")
-    activity = _line_months(star).join(cust, "customer_key").select("customer_id", "month").distinct()
+    activity = _line_months(star).select("customer_id", "month").distinct()
     return _retention(activity, "customer_id")
 
 
 def cohort_retention_by_person(star: Star, clean_customers: DataFrame) -> DataFrame:
     """Cohorts per person (``customer_unique_id``) across all their accounts."""
-    cust = star.dim_customer.select("customer_key", "customer_id")
     person = clean_customers.select("customer_id", "customer_unique_id")
-    activity = (_line_months(star).join(cust, "customer_key").join(person, "customer_id")
+    activity = (_line_months(star).join(person, "customer_id")
                 .select("customer_unique_id", "month").distinct())
     return _retention(activity, "customer_unique_id")
 

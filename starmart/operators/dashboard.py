@@ -27,11 +27,14 @@ SALES_COLUMNS = [
 def sales_view(star: Star) -> DataFrame:
     cal = calendar(star).select(F.col("date_key").alias("order_date_key"),
                                 F.col("full_date").alias("order_date"), "year", "month", "month_name")
-    cust = star.dim_customer.select("customer_key", "customer_state", "customer_city")
     prod = star.dim_product.select("product_key", "category_name_en")
-    return (star.fact.filter(is_live())
+    if star.lines is not None:
+        lines = star.lines
+    else:
+        cust = star.dim_customer.select("customer_key", "customer_state", "customer_city")
+        lines = star.fact.join(cust, "customer_key", "left")
+    return (lines.filter(is_live())
             .join(cal, "order_date_key")
-            .join(cust, "customer_key", "left")
             .join(prod, "product_key", "left")
             .withColumn("revenue", revenue())
             .select(*SALES_COLUMNS))

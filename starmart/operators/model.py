@@ -164,9 +164,9 @@ def delivery_metrics(clean_orders: DataFrame) -> DataFrame:
     return clean_orders.select("order_id", *[c.alias(n) for n, c in cols.items()])
 
 
-def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
-                customers: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """One row per order line with dimension keys and order-level measures.
+def fact_lines(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
+               customers: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The fact's lines, plus the current customer version's id, city and state.
 
     ``orders``, ``items`` and ``reviews`` are clean tables, ``payments`` is
     :func:`payments_per_order`, and the dimensions are built tables. The order,
@@ -174,6 +174,9 @@ def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, review
     dimension lookups are left joins, so an unknown customer, product or
     seller gives a NULL key; adaptive execution broadcasts a dimension that is
     small at run time and splits a skewed (hot seller or product) partition.
+    The current customer version is the highest version per customer, found
+    with one grouped aggregate; its city and state ride along so that
+    queries by customer location need no second join with the history.
     """
     lines = (orders.select("order_id", "customer_id", "order_status",
                            "order_purchase_timestamp", "order_delivered_customer_date",
@@ -182,7 +185,12 @@ def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, review
                                 "price", "freight_value"), "order_id", "inner")
              .join(payments, "order_id", "left")
              .join(reviews.select("order_id", "review_score"), "order_id", "left"))
-    current = customers.groupBy("customer_id").agg(F.max_by("customer_key", "version").alias("customer_key"))
+    current = (customers.groupBy("customer_id")
+               .agg(F.max_by(F.struct("customer_key", "customer_city", "customer_state"), "version")
+                    .alias("_current"))
+               .select("customer_id", F.col("_current.customer_key").alias("customer_key"),
+                       F.col("_current.customer_city").alias("customer_city"),
+                       F.col("_current.customer_state").alias("customer_state")))
     lines = lines.join(current, "customer_id", "left")
     lines = lines.join(products.select("product_id", "product_key"), "product_id", "left")
     lines = lines.join(sellers.select("seller_id", "seller_key"), "seller_id", "left")
@@ -198,7 +206,16 @@ def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, review
         "installments", "review_score",
         metrics["delivery_days"].alias("delivery_days"),
         metrics["is_late"].alias("is_late"),
-        month_key(F.col("order_purchase_timestamp")).alias("order_month"))
+        month_key(F.col("order_purchase_timestamp")).alias("order_month"),
+        F.when(F.col("customer_key").isNotNull(), F.col("customer_id")).alias("customer_id"),
+        "customer_city", "customer_state")
+
+
+def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
+                customers: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """One row per order line with dimension keys and order-level measures."""
+    return fact_lines(orders, items, payments, reviews, customers, products, sellers).select(
+        *FACT_COLUMNS)
 
 
 @dataclass
@@ -211,6 +228,9 @@ class Star:
     dim_product: DataFrame
     dim_seller: DataFrame
     dim_geography: DataFrame | None = None
+    lines: DataFrame | None = None
+    """The fact plus the current customer's id, city and state, when built
+    together with the fact (see :func:`fact_lines`)."""
 
     def tables(self) -> dict[str, DataFrame]:
         out = {"dim_date": self.dim_date, "dim_customer": self.dim_customer,

@@ -41,12 +41,12 @@ def build_star(feeds: dict[str, DataFrame], cleaned: dict[str, Cleaned],
     customers = dim_customer if dim_customer is not None else model.customer_history(feeds["customers"])
     products = model.dim_product(c["products"])
     sellers = model.dim_seller(c["sellers"])
-    fact = model.fact_orders(c["orders"], c["order_items"],
+    lines = model.fact_lines(c["orders"], c["order_items"],
                              model.payments_per_order(c["order_payments"]),
                              c["order_reviews"], customers, products, sellers)
-    return Star(fact=fact, dim_date=model.dim_date(spark), dim_customer=customers,
-                dim_product=products, dim_seller=sellers,
-                dim_geography=model.dim_geography(feeds["geolocation"]))
+    return Star(fact=lines.select(*model.FACT_COLUMNS), dim_date=model.dim_date(spark),
+                dim_customer=customers, dim_product=products, dim_seller=sellers,
+                dim_geography=model.dim_geography(feeds["geolocation"]), lines=lines)
 
 
 _BUILT: dict[tuple[int, str], Warehouse] = {}

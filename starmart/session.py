@@ -15,8 +15,13 @@ from pyspark.sql import SparkSession
 
 # Settings every session of this library wants. Adaptive execution re-plans
 # joins at run time (broadcast when a side turns out small, split skewed
-# partitions), and all timestamps are wall-clock values without a zone.
+# partitions), and all timestamps are wall-clock values without a zone. The
+# run-time broadcast threshold applies to the measured size of a finished
+# stage, so a dimension is broadcast only when it is known to be at most
+# 256 MB; larger ones stay sort-merge joins. Broadcasting a dimension also
+# takes a hot key (one seller with a tenth of all lines) out of the shuffle.
 DEFAULT_CONF = {
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
