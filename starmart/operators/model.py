@@ -19,7 +19,7 @@ from starmart.functions.numeric import date_key, month_key
 from starmart.functions.parse import parse_int
 from starmart.operators.cleaners import standardize_customers
 from starmart.operators.dedup import keep_first
-from starmart.operators.merge import CUSTOMER_DIM_COLUMNS, lookup_current_key
+from starmart.operators.merge import CUSTOMER_DIM_COLUMNS
 
 CALENDAR_START = date(2016, 1, 1)
 CALENDAR_END = date(2020, 12, 31)

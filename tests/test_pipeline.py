@@ -1,6 +1,5 @@
 """End-to-end runs on the smallest delivery folder."""
 
-import os
 import tempfile
 
 import pytest
