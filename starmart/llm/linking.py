@@ -33,15 +33,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each linked id can reach.
 
-    ``links`` has long columns a and b. Alternates two steps until nothing
-    changes: every id hands its larger neighbours, then its smaller ones, to
-    the smallest neighbour. Each takes a grouped minimum and a join, so no
-    component ever has to fit in one task.
+    ``links`` has long columns a and b. Until all links point straight at
+    their component's smallest id, two steps alternate: every id hands its
+    larger neighbours, then its smaller ones, to the smallest neighbour. Each
+    takes a grouped minimum and a join, so no component ever has to fit in one
+    task.
     """
     edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "links")
-    last = None
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least")
         edges = saved(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -50,11 +50,14 @@ def components(links: DataFrame) -> DataFrame:
         edges = edges.join(least, "a")
         edges = saved(edges.select("a", F.col("least").alias("b"))
                       .union(edges.where("b <> least").select("b", "least")).distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == last or not now[0]:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct())
-        last = now
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each id has one smaller neighbour, or only larger ones."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1").isEmpty()
 
 
 def group_by_buckets(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame],
