@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heappop, heappush
 
 import numpy as np
@@ -154,8 +155,32 @@ def _shared_file(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
+def _each_text(batches: Iterator[pa.RecordBatch], ranks_name: str, pattern: str) -> Iterator[tuple]:
+    """(doc_id, text, packed ids, decimal ids by chunk, decoded bytes) of each row of doc_id and text."""
+    chunks, decode = _coder(SparkFiles.get(ranks_name), pattern)
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+            text = text.as_py() or ""
+            found = list(map(chunks.__getitem__, CHUNKS.findall(text)))
+            packed = np.frombuffer(b"".join([b for _, b in found]), np.uint32)
+            yield doc_id.as_py(), text, packed, [a for a, _ in found], decode(packed)
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema, size_at: int) -> Iterator[pa.RecordBatch]:
+    """Record batches of rows, each with about a million tokens (or one longer text)."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += row[size_at]
+        if size > 1 << 20:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*held, strict=True), schema.types)), schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*held, strict=True), schema.types)), schema=schema)
+
+
 def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """doc_id, n_tokens, ids (decimal ids joined by one space) and decoded (the ids' bytes).
+    """Token ids of each document: doc_id, n_tokens, ids, and intact (they decode to the text's own bytes).
 
     One row per row of ``documents``, which has columns doc_id and text among
     others. ``pattern`` cuts texts into pre-tokens, none of which may hold
@@ -163,40 +188,36 @@ def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PAT
     their spelling is ordinary text. A null text counts as empty and has no ids.
     """
     name = _shared_file(documents.sparkSession, ranks_path)
+    schema = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "ids": pa.list_(pa.int32()), "intact": pa.bool_()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, decode = _coder(SparkFiles.get(name), pattern)
-        for batch in batches:
-            held, size = [], 0
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                found = list(map(chunks.__getitem__, CHUNKS.findall(text.as_py() or "")))
-                packed = np.frombuffer(b"".join([b for _, b in found]), np.uint32)
-                held.append((doc_id.as_py(), len(packed), " ".join([a for a, _ in found]), decode(packed)))
-                size += len(packed)
-                if size > 1 << 20:
-                    yield _encoded(held)
-                    held, size = [], 0
-            yield _encoded(held)
+        yield from _in_batches(((doc_id, len(packed), packed.view(np.int32), decoded == text.encode("utf-8"))
+                                for doc_id, text, packed, _, decoded in _each_text(batches, name, pattern)), schema, 1)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids string, decoded binary")
+        run, "doc_id long, n_tokens long, ids array<int>, intact boolean")
 
 
-def _encoded(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [[]] * 4
-    kinds = pa.int64(), pa.int64(), pa.string(), pa.binary()
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                      ["doc_id", "n_tokens", "ids", "decoded"])
+def text_digests(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """As ``encode_texts``, with SHA-256 digests of the ids (decimal, one space between) and of the decoded bytes."""
+    name = _shared_file(documents.sparkSession, ranks_path)
+    schema = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "ids_sha256": pa.string(),
+                        "decoded_sha256": pa.string()})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _in_batches(((doc_id, len(packed), sha256(" ".join(ids).encode()).hexdigest(), sha256(decoded).hexdigest())
+                                for doc_id, _, packed, ids, decoded in _each_text(batches, name, pattern)), schema, 1)
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoding_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document: its number of tokens and digests of its ids and of the text decoded from them.
+    """Token counts and digests of the whole documents table.
 
     Comparing ``decoded_sha256`` with the text's own digest checks the round
     trip. The merge ranks are read from ``tokenizer_dir``, by default the
     folder that the environment variable TOKENIZER_DIR names.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = encode_texts(spark.read.parquet(os.path.join(sf_dir, "documents.parquet")), path)
-    return encoded.select("doc_id", "n_tokens", F.sha2(F.col("ids").cast("binary"), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return text_digests(spark.read.parquet(os.path.join(sf_dir, "documents.parquet")), path)

@@ -194,6 +194,32 @@ def _matcher(terms: tuple[Term, ...]) -> tuple[Lexicon, dict[int, float]]:
     return Lexicon(terms), {}
 
 
+def _score_column(column: pa.Array, lexicon: Lexicon, known: dict[int, float]) -> np.ndarray:
+    """Scores of a column of texts. ``known`` has the weights of the words met before."""
+    parts = [np.zeros(0)]
+    for _, data, offsets in text_slices(column):
+        found, raw = words(data, offsets, SEPARATORS), data.tobytes()
+        distinct, where, which = np.unique(found.hashes, return_index=True, return_inverse=True)
+        if len(known) > 1_000_000:  # bounds a worker's memory
+            known.clear()
+        weights = np.zeros(len(distinct))
+        for k, h in enumerate(distinct.tolist()):
+            weight = known.get(h)
+            if weight is None:
+                word = raw[found.starts[where[k]]:found.ends[where[k]]].decode("utf-8", "replace")
+                weight = known[h] = lexicon.weight(word.lower())
+            if weight:
+                weights[k] = weight
+        hits = np.flatnonzero(weights[which])
+        scores, rows = np.zeros(len(offsets) - 1), np.searchsorted(found.bounds, hits, "right") - 1
+        for row in np.unique(rows):
+            own, start = hits[rows == row], offsets[row]
+            scores[row] = text_score(raw[start:offsets[row + 1]], (
+                (found.starts[w] - start, found.ends[w] - start, weights[which[w]]) for w in own))
+        parts.append(scores)
+    return np.concatenate(parts)
+
+
 def toxicity_scores(documents: DataFrame, terms: list[Term]) -> DataFrame:
     """(doc_id, score) for each row: the probability, from 0 to 1, that its text is toxic.
 
@@ -202,33 +228,24 @@ def toxicity_scores(documents: DataFrame, terms: list[Term]) -> DataFrame:
     terms = tuple(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, known = _matcher(terms)
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column(1)):
-                found, raw = words(data, offsets, SEPARATORS), data.tobytes()
-                distinct, where, which = np.unique(found.hashes, return_index=True, return_inverse=True)
-                if len(known) > 1_000_000:  # bounds a worker's memory
-                    known.clear()
-                weights = np.zeros(len(distinct))
-                for k, h in enumerate(distinct.tolist()):
-                    weight = known.get(h)
-                    if weight is None:
-                        word = raw[found.starts[where[k]]:found.ends[where[k]]].decode("utf-8", "replace")
-                        weight = known[h] = lexicon.weight(word.lower())
-                    if weight:
-                        weights[k] = weight
-                hits = np.flatnonzero(weights[which])
-                scores, rows = np.zeros(len(offsets) - 1), np.searchsorted(found.bounds, hits, "right") - 1
-                for row in np.unique(rows):
-                    own, start = hits[rows == row], offsets[row]
-                    scores[row] = text_score(raw[start:offsets[row + 1]], (
-                        (found.starts[w] - start, found.ends[w] - start, weights[which[w]]) for w in own))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(scores)), pa.array(scores)],
-                                                 ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(_score_column(batch.column(1), *_matcher(terms)))], ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def drop_toxic(documents: DataFrame, terms: list[Term], threshold: float = THRESHOLD) -> DataFrame:
+    """The rows, with all their columns, whose text scores below the threshold."""
+    terms, at = tuple(terms), documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_score_column(batch.column(at), *_matcher(terms)) < threshold))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training, to test the scores on."""
     return F.crc32(doc_id.cast("string")) % 3 == 1
