@@ -2,8 +2,9 @@
 
 Items that may be similar share a *bucket* (a hash key). Comparing every pair
 of a large bucket is quadratic, so links are found in two passes. First, each
-member is compared with its bucket's smallest member only, and the confirmed
-links are joined into components. Then only those pairs of a bucket are
+member is compared with one leader of its bucket only, and the confirmed links
+are joined into components. Every bucket picks its leader in an order of its
+own, so members that share many buckets meet many leaders. Then only those pairs of a bucket are
 compared that lie in different components. Every pair that shares a bucket is
 thus either compared or already known to be connected, so the components are
 those that comparing all pairs would give.
@@ -11,7 +12,9 @@ those that comparing all pairs would give.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -60,26 +63,40 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1").isEmpty()
 
 
-def group_by_buckets(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame],
-                     promising: Callable[[str, str], Column]) -> DataFrame:
+def _bits(values: Iterable[Column]) -> Column:
+    """How many bits are set in all the values."""
+    return reduce(operator.add, map(F.bit_count, values))
+
+
+def group_by_buckets(buckets: DataFrame, sketch: list[str], most_unequal: int,
+                     confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, component) of the items linked to any other.
 
-    ``buckets`` has columns ``key`` and ``id`` (longs) and whatever
-    ``promising(a, b)`` needs to judge a pair of its rows cheaply, given their
-    aliases; ``confirm`` takes pairs (a, b) and returns those truly linked.
+    ``buckets`` has long columns ``key``, ``id`` and those named in ``sketch``.
+    Only pairs whose sketches differ in at most ``most_unequal`` bits are
+    considered; ``confirm`` takes pairs (a, b) and returns those truly linked.
     """
-    shared = saved(buckets.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                   .where("first < last").select("key", "first"), "shared-buckets")
+    def promising(x: str, y: str) -> Column:
+        return _bits(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}")) for s in sketch) <= most_unequal
+
+    order = F.xxhash64("key")
+    # Most buckets hold two items by chance. What differs between the two is told by their bits' "or" and "and".
+    apart = _bits(F.bit_or(s).bitwiseXOR(F.bit_and(s)) for s in sketch)
+    shared = saved(buckets.withColumn("place", F.col("id").bitwiseXOR(order)).groupBy("key")
+                   .agg(F.min("place").alias("first"), F.max("place").alias("last"),
+                        ((F.count("*") == 2) & (apart > most_unequal)).alias("chance"))
+                   .where("first < last and not chance").select("key", F.col("first").bitwiseXOR(order).alias("leader")), "shared-buckets")
     members = saved(buckets.join(shared, "key"), "members")
-    sketches = members.drop("key", "first").dropDuplicates(["id"])
-    stars = members.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    sketches = members.drop("key", "leader").dropDuplicates(["id"])
+    stars = (members.where("id <> leader")
+             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
     stars = (stars.join(sketches.alias("x"), F.col("a") == F.col("x.id"))
              .join(sketches.alias("y"), F.col("b") == F.col("y.id"))
              .where(promising("x", "y")).select("a", "b"))
     near = saved(confirm(saved(stars, "pairs")), "near")
     groups = saved(components(near), "groups")
 
-    grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("first")
+    grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("leader")
     grouped = saved(grouped, "grouped")
     mixed = saved(grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low < high").select("key"), "mixed-buckets")

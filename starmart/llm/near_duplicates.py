@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.llm.linking import group_by_buckets, saved
 from starmart.llm.text_bytes import mix, shingles, text_slices, words
@@ -137,13 +137,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     firsts = (each.join(classes.withColumnRenamed("id", "doc_id"), ["doc_id", "set_a", "set_b", "n_shingles"])
               .dropDuplicates(["doc_id"]))
     buckets = firsts.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"), "s0", "s1", "s2", "s3")
-    # Four and a half standard deviations below the agreement expected of a pair at the limit.
+    # Four and a half standard deviations beyond the unequal bits expected of a pair at the limit.
     expected = (1 + percent / 100) / 2
-    least = REGISTERS * expected - 4.5 * (REGISTERS * expected * (1 - expected)) ** 0.5
-
-    def promising(x: str, y: str) -> Column:
-        unequal = sum((F.bit_count(F.col(f"{x}.s{k}").bitwiseXOR(F.col(f"{y}.s{k}"))) for k in range(4)), F.lit(0))
-        return REGISTERS - unequal >= least
+    unequal = REGISTERS * (1 - expected) + 4.5 * (REGISTERS * expected * (1 - expected)) ** 0.5
 
     def confirm(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -156,7 +152,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
         x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
 
-    groups = group_by_buckets(buckets, confirm, promising).withColumnsRenamed({"component": "component_id"})
+    groups = group_by_buckets(buckets, ["s0", "s1", "s2", "s3"], int(unequal), confirm).withColumnsRenamed({"component": "component_id"})
     linked = classes.join(groups, "id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
     linked = saved(linked, "components")
