@@ -18,9 +18,7 @@ def round_ratio(num: Column, den: Column, digits: int) -> Column:
     ``den`` is 0 or NULL.
     """
     scale = 10 ** digits
-    twice = den * 2
-    shifted = F.abs(num) * (2 * scale) + den
-    quotient = ((shifted - shifted % twice) / twice).cast("long")
+    quotient = F.call_function("div", F.abs(num) * (2 * scale) + den, F.nullif(den * 2, F.lit(0)))
     signed = F.when(num < 0, -quotient).otherwise(quotient)
     return F.when(den > 0, signed / F.lit(float(scale)))
 

@@ -34,9 +34,10 @@ def parse_decimal(col: Column | str, precision: int = 18, scale: int = 2) -> Col
 
 
 def parse_double(col: Column | str) -> Column:
-    """Parse to a double; NULL if malformed."""
+    """Parse to a double; NULL if malformed or too large for one."""
     s = strip(_col(col))
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    number = s.try_cast("double")
+    return F.when(s.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def parse_int(col: Column | str) -> Column:

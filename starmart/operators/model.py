@@ -23,6 +23,7 @@ from starmart.operators.merge import CUSTOMER_DIM_COLUMNS
 
 CALENDAR_START = date(2016, 1, 1)
 CALENDAR_END = date(2020, 12, 31)
+CALENDAR = CALENDAR_START, CALENDAR_END
 
 FACT_COLUMNS = [
     "order_key", "order_id", "order_item_id", "customer_key", "product_key", "seller_key",

@@ -75,7 +75,8 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-arrived review of each order id."""
-    return keep_last(_feed(spark, data_dir, "order_reviews"), ["order_id"]).drop("received_at")
+    last = keep_last(_feed(spark, data_dir, "order_reviews"), ["order_id"]).drop("received_at")
+    return last.select("order_id", *(c for c in last.columns if c != "order_id"))
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ All state lives under one warehouse root (a shared folder):
 
 * ``raw/<feed>``      staged deliveries. Full-refresh feeds are versioned
                       tables; incremental feeds are append-only, one
-                      published partition per extract run, so a retried run
-                      replaces its own rows.
+                      published partition per successful extract run.
 * ``clean/<table>``   the seven clean tables and ``cleaning_report``.
 * ``<table>``         warehouse tables; ``fact_orders`` is partitioned by
                       ``order_month``.
@@ -20,6 +19,8 @@ list of months to rewrite) ever reaches the driver.
 
 from __future__ import annotations
 
+import logging
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,8 +33,11 @@ from starmart.operators.cleaners import clean_all
 from starmart.operators.model import FACT_COLUMNS, Star
 from starmart.plans.quality import FACT_ROW_CEILING, all_checks
 from starmart.sources import store
+from starmart.sources.csv import read_csv_feed
 from starmart.sources.feeds import FEED_COLUMNS, read_feed
 
+LOG = logging.getLogger(__name__)
+
 FULL_REFRESH_FEEDS = ["customers", "geolocation", "products", "sellers",
                       "product_category_name_translation"]
 TIMESTAMP_FEEDS = {"orders": "order_purchase_timestamp", "order_reviews": "review_creation_date"}
@@ -60,8 +64,10 @@ def _ts_lit(value: datetime):
 class Warehouse:
     """A warehouse root and the jobs that maintain it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, calendar: tuple[date, date] = model.CALENDAR):
+        """``calendar`` has the first and last day of the date dimension."""
         self.spark = spark
+        self.calendar = calendar
         self.root = root.rstrip("/")
         self.tables = store.TableStore(spark, self.root)
 
@@ -84,7 +90,8 @@ class Warehouse:
         df = self.spark.createDataFrame(
             rows, "table_name string, last_loaded_at timestamp_ntz, rows_loaded bigint, "
                   "status string, run_started_at timestamp_ntz, error_message string")
-        return df.select(F.xxhash64("table_name", "run_started_at", "status").alias("id"), *df.columns)
+        run = uuid.uuid4().hex  # runs may share a start time
+        return df.select(F.xxhash64("table_name", F.lit(run)).alias("id"), *df.columns)
 
     # ---- extract -----------------------------------------------------------
 
@@ -95,14 +102,16 @@ class Warehouse:
             return self.spark.createDataFrame([], read_feed_schema(feed))
         return self.tables.read(name).drop("_run")
 
-    def run_extract(self, data_dir: str, run_at: datetime) -> DataFrame:
+    def run_extract(self, data_dir: str, run_at: datetime, file_format: str = "parquet") -> DataFrame:
         """One extract run; returns rows loaded per table.
 
+        ``file_format`` of the delivered feeds is parquet or csv.
+
         Marks come from the load log. Every feed of the run is written as an
         unpublished version first; the staged rows, the full refreshes and the
         load-log rows (which advance the marks) are then published together,
-        so a failed run leaves nothing visible, and re-running with the same
-        ``run_at`` replaces the run's own staged rows.
+        so a failed run leaves nothing visible and can simply run again. Rows
+        that a successful run has staged stay, whatever ``run_at`` later runs have.
         """
         spark = self.spark
         marks = {r["table_name"]: r["mark"]
@@ -110,39 +119,45 @@ class Warehouse:
         counts: dict[str, int] = {}
         new_marks: dict[str, datetime] = {}
         published: dict[str, str] = {}
-        run_key = run_at.strftime("%Y%m%d%H%M%S")
+        run_key = f"{run_at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+        def delivered(feed: str) -> DataFrame:
+            if file_format == "csv":
+                return read_csv_feed(spark, data_dir, feed)
+            return read_feed(spark, data_dir, feed, validate=True)
+
         try:
             for feed in FULL_REFRESH_FEEDS:
-                rows = read_feed(spark, data_dir, feed, validate=True).withColumn("_loaded_at", _ts_lit(run_at))
+                rows = delivered(feed).withColumn("_loaded_at", _ts_lit(run_at))
                 obs = Observation(f"extract_{feed}")
                 published[f"raw/{feed}"] = self.tables.write(
                     f"raw/{feed}", rows.observe(obs, F.count(F.lit(1)).alias("n")))
                 counts[feed] = obs.get["n"]
             run_parts: dict[str, dict[str, str]] = {}
             for feed, ts_col in TIMESTAMP_FEEDS.items():
-                rows = read_feed(spark, data_dir, feed, validate=True)
+                rows = delivered(feed)
                 ts = parse_timestamp(ts_col)
                 picked = (rows.filter(ts > _ts_lit(marks[feed]))
                           .withColumn("_loaded_at", _ts_lit(run_at)).withColumn("_run", F.lit(run_key)))
                 obs = Observation(f"extract_{feed}")
                 picked = picked.observe(obs, F.count(F.lit(1)).alias("n"), F.max(ts).alias("mark"))
-                run_parts[feed] = self.tables.write_parts(f"raw/{feed}", picked.coalesce(1), "_run")
+                run_parts[feed] = self.tables.write_parts(f"raw/{feed}", picked, "_run")
                 counts[feed] = obs.get["n"]
                 new_marks[feed] = obs.get["mark"] or marks[feed]
             loaded_ids = (spark.read.parquet(*run_parts["orders"].values()).select("order_id")
                           if run_parts["orders"] else spark.createDataFrame([], "order_id string"))
             for feed in CHILD_FEEDS:
-                rows = read_feed(spark, data_dir, feed, validate=True)
+                rows = delivered(feed)
                 picked = (rows.join(loaded_ids, "order_id", "left_semi")
                           .withColumn("_loaded_at", _ts_lit(run_at)).withColumn("_run", F.lit(run_key)))
                 obs = Observation(f"extract_{feed}")
                 run_parts[feed] = self.tables.write_parts(
-                    f"raw/{feed}", picked.observe(obs, F.count(F.lit(1)).alias("n")).coalesce(1), "_run")
+                    f"raw/{feed}", picked.observe(obs, F.count(F.lit(1)).alias("n")), "_run")
                 counts[feed] = obs.get["n"]
             for feed, parts in run_parts.items():
                 published[f"raw/{feed}"] = self.tables.merged_parts(f"raw/{feed}", parts)
         except Exception as err:
-            failed = [(t, run_at, 0, "failed", run_at, str(err)[:1000]) for t in FEED_COLUMNS]
+            failed = [(t, run_at, 0, "failed", run_at, str(err)) for t in FEED_COLUMNS]
             self.tables.publish({"load_log": self._append("load_log", self._log_rows(failed))})
             raise
         log = [(t, new_marks.get(t, run_at), counts[t], "success", run_at, None) for t in FEED_COLUMNS]
@@ -162,14 +177,17 @@ class Warehouse:
         """
         feeds = {f: self.staged(f) for f in FEED_COLUMNS}
         cleaned = clean_all(feeds)
-        written, reports = {}, None
+        written, reports, total = {}, None, 0
         for t in CLEAN_TABLES:
             obs = Observation(f"clean_{t}")
             written[f"clean/{t}"] = self.tables.write(f"clean/{t}", cleaned[t].observed(obs))
             rows_in = feeds[t].count()
+            total += rows_in
             rep = cleaned[t].report_from(self.spark, obs, rows_in)
             reports = rep if reports is None else reports.unionByName(rep)
         written["clean/cleaning_report"] = self.tables.write("clean/cleaning_report", reports.coalesce(1))
+        rows_out = sum(self.spark.read.parquet(written[f"clean/{t}"]).count() for t in CLEAN_TABLES)
+        LOG.info("cleaned %d tables: %d rows in, %d rows out", len(CLEAN_TABLES), total, rows_out)
         if publish:
             self.tables.publish(written)
         return self.spark.read.parquet(written["clean/cleaning_report"]), written
@@ -185,7 +203,7 @@ class Warehouse:
         """Warehouse tables merged onto the published ones (lazy)."""
         c = {t: self._clean(t, clean_versions) for t in CLEAN_TABLES}
         existing = {t: self.tables.read(t) for t in WAREHOUSE_TABLES if self.tables.has(t)}
-        cal = model.dim_date(self.spark)
+        cal = model.dim_date(self.spark, *self.calendar)
         if "dim_date" in existing:
             cal = merge.insert_if_absent(existing["dim_date"], cal, ["date_key"])
         geo = model.dim_geography(self.staged("geolocation"))
@@ -215,25 +233,35 @@ class Warehouse:
         return Star(fact=fact, dim_date=cal, dim_customer=customers, dim_product=products,
                     dim_seller=sellers, dim_geography=geo)
 
-    def write_star(self, star: Star) -> dict[str, str | dict]:
-        """Write every warehouse table as a new version (not yet published)."""
+    def write_star(self, star: Star, tables: list[str] | None = None) -> dict[str, str | dict]:
+        """Write the given warehouse tables, or all, as new versions (not yet published)."""
         out: dict[str, str | dict] = {}
         for name, df in star.tables().items():
+            if tables and name not in tables:
+                continue
             if name == "fact_orders":
-                path = self.tables.write(name, df.repartition("order_month"), partition_by="order_month")
+                path = self.tables.write(name, df.hint("rebalance", "order_month"), partition_by="order_month")
                 out[name] = {d.split("=", 1)[1]: f"{path}/{d}" for d in self.tables.fs.list_dirs(path)
                              if d.startswith("order_month=")}
             else:
                 out[name] = self.tables.write(name, df)
         return out
 
-    def run_load(self, as_of: date = LOAD_AS_OF, clean_versions: dict[str, str] | None = None,
-                 publish: bool = True, run_at: datetime | None = None) -> tuple[DataFrame, dict]:
-        """Load the warehouse; returns table sizes and the new versions."""
-        star = self.build(as_of, clean_versions)
-        written = self.write_star(star)
+    def run_load(self, as_of: date | None = None, clean_versions: dict[str, str] | None = None,
+                 publish: bool = True, run_at: datetime | None = None,
+                 tables: list[str] | None = None) -> tuple[DataFrame, dict]:
+        """Load the warehouse; returns table sizes and the new versions.
+
+        ``as_of`` dates new customer versions, by default with the day of the
+        run. With ``tables``, only those are loaded and the others stay as they are.
+        """
+        if unknown := set(tables or []) - set(WAREHOUSE_TABLES):
+            raise ValueError(f"no such warehouse tables: {', '.join(sorted(unknown))}")
+        run_at = run_at or datetime.now()
+        star = self.build(as_of or run_at.date(), clean_versions)
+        written = self.write_star(star, tables)
         sizes = self._sizes(written)
-        lineage = self.lineage_rows(sizes, clean_versions, run_at or datetime.now())
+        lineage = self.lineage_rows(sizes, clean_versions, run_at)
         if publish:
             written_all = dict(written)
             written_all["lineage"] = self._append("lineage", lineage)
@@ -254,13 +282,14 @@ class Warehouse:
                      run_at: datetime) -> DataFrame:
         """One row per (source, target): summed staged source rows, target size."""
         source_rows = {}
-        for target, sources in LINEAGE_SOURCES.items():
+        loaded = {target: sources for target, sources in LINEAGE_SOURCES.items() if target in sizes}
+        for sources in loaded.values():
             for s in sources:
                 if s not in source_rows:
                     df = self.staged(s) if s == "geolocation" else self._clean(s, clean_versions)
                     source_rows[s] = df.count()
         rows = []
-        for target, sources in LINEAGE_SOURCES.items():
+        for target, sources in loaded.items():
             rows_in = sum(source_rows[s] for s in sources)
             for s in sources or ["-"]:
                 rows.append((s, target, rows_in, sizes[target], "load", run_at))
@@ -270,8 +299,8 @@ class Warehouse:
 
     # ---- gate and publish ----------------------------------------------------
 
-    def run_end_to_end(self, data_dir: str, run_at: datetime, as_of: date = LOAD_AS_OF,
-                       max_rows: int = FACT_ROW_CEILING) -> DataFrame:
+    def run_end_to_end(self, data_dir: str, run_at: datetime, as_of: date | None = None,
+                       max_rows: int = FACT_ROW_CEILING, file_format: str = "parquet") -> DataFrame:
         """Extract, clean, load into candidates, gate, then publish.
 
         Candidates are written as unpublished versions. The gate report is
@@ -279,23 +308,30 @@ class Warehouse:
         check passes, otherwise :class:`QualityGateFailed` is raised and the
         published warehouse stays as it was.
         """
-        self.run_extract(data_dir, run_at)
+        self.run_extract(data_dir, run_at, file_format)
         _, clean_versions = self.run_clean(publish=False)
         _, loaded = self.run_load(as_of, clean_versions, publish=False, run_at=run_at)
         written = loaded["tables"]
-        candidates = {name: self._read_version(v) for name, v in written.items()}
-        star = Star(fact=candidates["fact_orders"], dim_date=candidates["dim_date"],
-                    dim_customer=candidates["dim_customer"], dim_product=candidates["dim_product"],
-                    dim_seller=candidates["dim_seller"], dim_geography=candidates["dim_geography"])
-        report = quality.gate_report(all_checks(star, self.load_log(), max_rows))
-        report_path = self.tables.write("quality_report", report.coalesce(1))
-        self.tables.publish({"quality_report": report_path})
-        quality.enforce(self.spark.read.parquet(report_path))
+        report = self._gate({name: self._read_version(v) for name, v in written.items()}, max_rows)
         publish = dict(written)
         publish.update(clean_versions)
         publish["lineage"] = self._append("lineage", loaded["lineage"])
         self.tables.publish(publish)
-        return self.spark.read.parquet(report_path)
+        return report
+
+    def run_gate(self, max_rows: int = FACT_ROW_CEILING) -> DataFrame:
+        """Check the published warehouse; the report is published even if a check fails."""
+        tables = {name: self.tables.read(name) for name in WAREHOUSE_TABLES}
+        return self._gate(tables, max_rows)
+
+    def _gate(self, tables: dict[str, DataFrame], max_rows: int) -> DataFrame:
+        star = Star(fact=tables["fact_orders"], **{t: tables[t] for t in WAREHOUSE_TABLES if t != "fact_orders"})
+        report = quality.gate_report(all_checks(star, self.load_log(), max_rows))
+        path = self.tables.write("quality_report", report.coalesce(1))
+        self.tables.publish({"quality_report": path})
+        report = self.spark.read.parquet(path)
+        quality.enforce(report)
+        return report
 
     # ---- month-scoped refresh -------------------------------------------------
 
@@ -328,7 +364,7 @@ class Warehouse:
             return []
         merged = merge.upsert(stored, merged_new.select(*FACT_COLUMNS), keys)
         rewrite = merged.filter(F.col("order_month").isin(touched))
-        path = self.tables.write("fact_orders", rewrite.repartition("order_month"), partition_by="order_month")
+        path = self.tables.write("fact_orders", rewrite.hint("rebalance", "order_month"), partition_by="order_month")
         parts = dict(self.tables.published()["fact_orders"])
         for m in touched:
             parts.pop(str(m), None)
@@ -367,7 +403,7 @@ class Warehouse:
         return touched
 
     def _write_months(self, fact: DataFrame) -> dict[str, str]:
-        path = self.tables.write("fact_orders", fact.repartition("order_month"), partition_by="order_month")
+        path = self.tables.write("fact_orders", fact.hint("rebalance", "order_month"), partition_by="order_month")
         return {d.split("=", 1)[1]: f"{path}/{d}" for d in self.tables.fs.list_dirs(path)
                 if d.startswith("order_month=")}
 
@@ -431,7 +467,7 @@ def lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality-gate report of one full run; publishes only when it passes."""
     wh = _fresh(spark, "run_end_to_end")
-    return wh.run_end_to_end(data_dir, _run_time(spark, data_dir))
+    return wh.run_end_to_end(data_dir, _run_time(spark, data_dir), LOAD_AS_OF)
 
 
 def _fact_from(feeds: dict[str, DataFrame], spark: SparkSession) -> DataFrame:
@@ -451,6 +487,6 @@ def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_fact(wh: Warehouse, fact: DataFrame) -> dict[str, str]:
-    path = wh.tables.write("fact_orders", fact.repartition("order_month"), partition_by="order_month")
+    path = wh.tables.write("fact_orders", fact.hint("rebalance", "order_month"), partition_by="order_month")
     return {d.split("=", 1)[1]: f"{path}/{d}" for d in wh.tables.fs.list_dirs(path)
             if d.startswith("order_month=")}

@@ -17,7 +17,8 @@ from starmart.operators import merge, model
 from starmart.operators.analytics import fact_with_customer_as_of
 from starmart.operators.cleaners import Cleaned, clean_all, clean_customers, clean_sellers
 from starmart.operators.model import Star
-from starmart.sources.feeds import read_feed, read_feeds
+from starmart.sources.feeds import FEED_COLUMNS, feed_path, read_feed, read_feeds
+from starmart.sources.store import FileSystem
 
 # Cut-over used by the merge jobs: records received before it form the
 # existing table, records received on or after it the newer delivery.
@@ -29,14 +30,20 @@ class Warehouse:
     feeds: dict[str, DataFrame]
     cleaned: dict[str, Cleaned]
     star: Star
+    replay: object = None  # set by the ingestion jobs when they first need it
 
     def clean(self, name: str) -> DataFrame:
         return self.cleaned[name].data
 
 
 def build_star(feeds: dict[str, DataFrame], cleaned: dict[str, Cleaned],
-               spark: SparkSession, dim_customer: DataFrame | None = None) -> Star:
-    """The star schema from cleaned tables; customers keep full history."""
+               spark: SparkSession, dim_customer: DataFrame | None = None,
+               calendar: tuple[date, date] = model.CALENDAR) -> Star:
+    """The star schema from cleaned tables; customers keep full history.
+
+    ``calendar`` has the first and last day of the date dimension. Reports by
+    date only see orders within it.
+    """
     c = {k: v.data for k, v in cleaned.items()}
     customers = dim_customer if dim_customer is not None else model.customer_history(feeds["customers"])
     products = model.dim_product(c["products"])
@@ -44,33 +51,30 @@ def build_star(feeds: dict[str, DataFrame], cleaned: dict[str, Cleaned],
     lines = model.fact_lines(c["orders"], c["order_items"],
                              model.payments_per_order(c["order_payments"]),
                              c["order_reviews"], customers, products, sellers)
-    return Star(fact=lines.select(*model.FACT_COLUMNS), dim_date=model.dim_date(spark),
+    return Star(fact=lines.select(*model.FACT_COLUMNS), dim_date=model.dim_date(spark, *calendar),
                 dim_customer=customers, dim_product=products, dim_seller=sellers,
                 dim_geography=model.dim_geography(feeds["geolocation"]), lines=lines)
 
 
-_BUILT: dict[tuple[int, str], Warehouse] = {}
+_BUILT: dict[tuple, tuple[list[int], Warehouse]] = {}
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def build_warehouse(spark: SparkSession, data_dir: str, calendar: tuple[date, date] = model.CALENDAR) -> Warehouse:
     """The lazy warehouse plan for a delivery folder.
 
     Building the plan costs hundreds of calls into the JVM, while the plan
     itself is immutable, so it is built once per session and folder and
-    shared by every job that asks for it. Nothing is cached in memory: each
-    action still reads the files.
+    shared by every job that asks for it, until a file there changes. Nothing
+    is cached in memory: each action still reads the files.
     """
-    key = (id(spark._jsparkSession), data_dir.rstrip("/"))
-    if key not in _BUILT:
+    key = (id(spark._jsparkSession), data_dir.rstrip("/"), calendar)
+    files = FileSystem(spark)
+    state = [files.fingerprint(feed_path(data_dir, feed)) for feed in FEED_COLUMNS]
+    if key not in _BUILT or _BUILT[key][0] != state:
         feeds = read_feeds(spark, data_dir)
         cleaned = clean_all(feeds)
-        _BUILT[key] = Warehouse(feeds, cleaned, build_star(feeds, cleaned, spark))
-    return _BUILT[key]
-
-
-def forget_plans() -> None:
-    """Drop memoised warehouse plans (after the delivered files change)."""
-    _BUILT.clear()
+        _BUILT[key] = state, Warehouse(feeds, cleaned, build_star(feeds, cleaned, spark, calendar=calendar))
+    return _BUILT[key][1]
 
 
 def _before(df: DataFrame, cutover: date) -> DataFrame:

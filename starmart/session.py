@@ -73,17 +73,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "tables need a folder shared by all executors")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when unset."""
-    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir()
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint folder for one job run."""
     base = checkpoint_dir(spark).rstrip("/")

@@ -85,11 +85,6 @@ def missing_as_null_sql(col: str) -> str:
     return f"CASE WHEN `{col}` IN ({_TOKEN_LIST}) THEN NULL ELSE `{col}` END"
 
 
-def null_if_missing(col: str) -> Column:
-    """NULL when the whole value is empty or a missing-value token."""
-    return F.expr(missing_as_null_sql(col))
-
-
 def with_missing_as_null(df: DataFrame, columns: list[str]) -> DataFrame:
     """Turn missing-value tokens into NULL in the given text columns.
 
@@ -101,8 +96,8 @@ def with_missing_as_null(df: DataFrame, columns: list[str]) -> DataFrame:
                            for c in df.columns])
 
 
-def feed_path(data_dir: str, feed: str) -> str:
-    return f"{data_dir.rstrip('/')}/{FEED_FILES[feed]}.parquet"
+def feed_path(data_dir: str, feed: str, file_format: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{FEED_FILES[feed]}.{file_format}"
 
 
 def feed_schema(feed: str) -> StructType:

@@ -18,8 +18,6 @@ is ever deleted.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +45,15 @@ class FileSystem:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
+    def fingerprint(self, path: str) -> int:
+        """Changes when a file under ``path`` is added, removed or rewritten."""
+        p, fs = self._path(path)
+        if not fs.exists(p):
+            return 0
+        own = fs.getFileStatus(p)
+        files = fs.listStatus(p) if own.isDirectory() else [own]
+        return hash(tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)))
+
     def committed(self, path: str) -> bool:
         return self.exists(f"{path}/_SUCCESS")
 
@@ -147,7 +154,8 @@ class TableStore:
         return df.drop("version")
 
     def has(self, name: str) -> bool:
-        return name in self.published()
+        """Whether the table has published data; one without partitions has none."""
+        return bool(self.published().get(name))
 
 
 def batch_id(ts_col: str = "received_at"):
@@ -165,7 +173,7 @@ def stage_batches(tables: TableStore, name: str, df: DataFrame,
     """
     staged = (df.withColumn("_loaded_at", F.col(loaded_at))
               .withColumn("_batch", batch_id(loaded_at)))
-    parts = tables.write_parts(name, staged.repartition("_batch"), "_batch")
+    parts = tables.write_parts(name, staged.hint("rebalance", "_batch"), "_batch")
     tables.publish({name: tables.merged_parts(name, parts)})
     return read_staged(tables, name)
 
@@ -173,7 +181,3 @@ def stage_batches(tables: TableStore, name: str, df: DataFrame,
 def read_staged(tables: TableStore, name: str) -> DataFrame:
     """All published rows of a staging table."""
     return tables.read(name).drop("_batch")
-
-
-def stamp(df: DataFrame, loaded_at: datetime) -> DataFrame:
-    return df.withColumn("_loaded_at", F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz"))
