@@ -323,7 +323,7 @@ CLEAN_ORDER_PAYMENTS_SQL = _with("SELECT * FROM c_order_payments")
 CLEAN_ORDER_REVIEWS_SQL = _with("SELECT * FROM c_order_reviews")
 
 DEDUP_KEEP_FIRST_SQL = _with("SELECT * EXCLUDE (received_at) FROM o_first")
-DEDUP_KEEP_LAST_SQL = _with("SELECT * EXCLUDE (received_at) FROM r_last")
+DEDUP_KEEP_LAST_SQL = _with("SELECT order_id, * EXCLUDE (received_at, order_id) FROM r_last")
 
 NORMALIZE_TEXT_SQL = _with(f"""
 SELECT ingest_seq, customer_id, {_strip('customer_zip_code_prefix')} AS customer_zip_code_prefix,
