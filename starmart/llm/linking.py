@@ -69,12 +69,17 @@ def _bits(values: Iterable[Column]) -> Column:
 
 
 def group_by_buckets(buckets: DataFrame, sketch: list[str], most_unequal: int,
-                     confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                     confirm: Callable[[DataFrame], DataFrame],
+                     budget: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(id, component) of the items linked to any other.
 
     ``buckets`` has long columns ``key``, ``id`` and those named in ``sketch``.
     Only pairs whose sketches differ in at most ``most_unequal`` bits are
     considered; ``confirm`` takes pairs (a, b) and returns those truly linked.
+
+    ``budget`` saves checks in large groups of items that are alike but not
+    linked. It takes ids and returns longs (id, need, have), such that two
+    items can only be linked if both needs together are at most either's have.
     """
     def promising(x: str, y: str) -> Column:
         return _bits(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}")) for s in sketch) <= most_unequal
@@ -101,10 +106,15 @@ def group_by_buckets(buckets: DataFrame, sketch: list[str], most_unequal: int,
     mixed = saved(grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low < high").select("key"), "mixed-buckets")
     rest = saved(grouped.join(mixed, "key"), "open")
+    each = rest.groupBy("id").agg(F.collect_set("key").alias("keys"))  # as many as an item has buckets
+    each = each.join(budget(each.select("id")), "id") if budget else each.withColumns({"need": F.lit(0), "have": F.lit(0)})
+    rest = saved(rest.join(each, "id"), "open")
     x, y = rest.alias("x"), rest.alias("y")
+    # A pair that shares several buckets is taken from the first of them.
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-                     & promising("x", "y"))
-              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+                     & (F.col("x.need") + F.col("y.need") <= F.least("x.have", "y.have")) & promising("x", "y")
+                     & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")))
+              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     more = saved(confirm(saved(across, "pairs")), "near")
     if more.isEmpty():
         return groups

@@ -101,6 +101,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "grams"])
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, grams in zip(batch.column(0), batch.column(1), strict=True):
+            grams = np.frombuffer(grams.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), doc_id.as_py())), pa.array(grams)], ["id", "gram"])
+
+
 def _similar(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,18 +148,29 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     expected = (1 + percent / 100) / 2
     unequal = REGISTERS * (1 - expected) + 4.5 * (REGISTERS * expected * (1 - expected)) ** 0.5
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        sizes = wanted.join(ids, "doc_id")
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        sizes = wanted.toDF("doc_id").join(ids, "doc_id")
         texts = given.join(sizes.select("doc_id", "n_shingles"), "doc_id")
         sets = (texts.select("doc_id", "text").mapInArrow(_sets, "id long, grams binary")
                 .join(sizes.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
                 .where(F.octet_length("grams") == 8 * F.col("n_shingles")).drop("n_shingles"))
-        sets = saved(sets.dropDuplicates(["id"]), "shingles")
+        return saved(sets.dropDuplicates(["id"]), "shingles")
+
+    def budget(wanted: DataFrame) -> DataFrame:
+        """Shingles that no other open document has can't be shared, which limits the similarity to any of them."""
+        sets = full_sets(wanted)
+        own = (sets.mapInArrow(_single_shingles, "id long, gram long").groupBy("gram")
+               .agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last").groupBy("id").agg(F.count("*").alias("own")))
+        size = (F.octet_length("grams") / 8).cast("long")
+        return sets.join(own, "id", "left").select(
+            "id", (percent * size).alias("need"), ((100 + percent) * (size - F.coalesce("own", F.lit(0)))).alias("have"))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        sets = full_sets(pairs.select("a").union(pairs.select("b")).distinct())
         x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
 
-    groups = group_by_buckets(buckets, ["s0", "s1", "s2", "s3"], int(unequal), confirm).withColumnsRenamed({"component": "component_id"})
+    groups = group_by_buckets(buckets, ["s0", "s1", "s2", "s3"], int(unequal), confirm, budget).withColumnsRenamed({"component": "component_id"})
     linked = classes.join(groups, "id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
     linked = saved(linked, "components")
