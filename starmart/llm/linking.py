@@ -92,7 +92,8 @@ def group_by_buckets(buckets: DataFrame, sketch: list[str], most_unequal: int,
                         ((F.count("*") == 2) & (apart > most_unequal)).alias("chance"))
                    .where("first < last and not chance").select("key", F.col("first").bitwiseXOR(order).alias("leader")), "shared-buckets")
     members = saved(buckets.join(shared, "key"), "members")
-    sketches = members.drop("key", "leader").dropDuplicates(["id"])
+    # Saved, so that the pairs of a leader with very many followers can be split in the joins below.
+    sketches = saved(members.drop("key", "leader").dropDuplicates(["id"]), "sketches")
     stars = (members.where("id <> leader")
              .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
     stars = (stars.join(sketches.alias("x"), F.col("a") == F.col("x.id"))
