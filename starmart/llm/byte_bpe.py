@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -142,9 +143,11 @@ def _coder(ranks_path: str, pattern: str) -> tuple[_Memo, Decoder]:
     split = regex.compile(pattern).findall
     pieces = _Memo(lambda piece: encode_piece(piece.encode("utf-8"), ranks), 200_000)
 
+    decimal = {rank: str(rank) for rank in ranks.values()}
+
     def encode(chunk: str) -> tuple[str, bytes]:
         ids = [i for piece in split(chunk) for i in pieces[piece]]
-        return " ".join(map(str, ids)), np.array(ids, np.uint32).tobytes()
+        return " ".join([decimal[i] for i in ids]), array("I", ids).tobytes()
 
     return _Memo(encode, 500_000), Decoder(ranks)
 
