@@ -104,16 +104,23 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Memo(dict):
-    """Results of ``make`` by text, made when first asked for; long texts are not kept."""
+    """Results of ``make`` by text, made when first asked for; long texts are not kept.
+
+    Holds ``most`` results, and the ``most`` before them. What is asked for
+    again moves up from those, so that frequent texts stay.
+    """
 
     def __init__(self, make: Callable[[str], object], most: int) -> None:
         super().__init__()
-        self.make, self.most = make, most
+        self.make, self.most, self.earlier = make, most, {}
 
     def __missing__(self, text: str) -> object:
-        made = self.make(text)
+        made = self.earlier.get(text)
+        if made is None:
+            made = self.make(text)
         if len(text) <= 64:
             if len(self) >= self.most:  # bounds a worker's memory
+                self.earlier = dict(self)
                 self.clear()
             self[text] = made
         return made
@@ -141,7 +148,7 @@ def _coder(ranks_path: str, pattern: str) -> tuple[_Memo, Decoder]:
     """Ids (as text and packed) by chunk, and the decoder. A worker keeps them for its next tasks."""
     ranks = read_ranks(ranks_path)
     split = regex.compile(pattern).findall
-    pieces = _Memo(lambda piece: encode_piece(piece.encode("utf-8"), ranks), 200_000)
+    pieces = _Memo(lambda piece: encode_piece(piece.encode("utf-8"), ranks), 300_000)
 
     decimal = {rank: str(rank) for rank in ranks.values()}
 

@@ -252,3 +252,12 @@ def test_curated_rules_decide_before_mined_ones(spark):
     assert [(got[k].host, got[k].path, got[k].verdict) for k in (62, 63, 64)] == [
         ("", "", "allow"), ("", "", "allow"), ("x.net", "", "allow")]
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_memo_keeps_what_is_asked_for_again():
+    made = []
+    memo = byte_bpe._Memo(lambda text: made.append(text) or text.upper(), 2)
+    for text in ["often", "a", "often", "b", "often", "c", "often", "d", "often"]:
+        assert memo[text] == text.upper()
+    assert made.count("often") == 1
+    assert len(memo) + len(memo.earlier) <= 4
