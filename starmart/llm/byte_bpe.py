@@ -3,7 +3,7 @@
 A pre-token is merged pair by pair, the lowest rank first and the leftmost of
 equal ranks. Candidate pairs wait in one bucket per rank that holds their
 positions; a bitmap of two levels marks the buckets in use, so the next rank
-is found by its lowest set bits however many pairs wait. Merged neighbours are
+is found by the first set bits however many pairs wait. Merged neighbours are
 a linked list, and entries that a merge has outdated are skipped when met. A
 pre-token of n bytes thus takes about n log n steps, and a megabyte without
 any space is no problem.
@@ -35,6 +35,10 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
+_TOP = 1023  # the word of the lowest ranks; ranks lie below 256 * 1024
+_BITS = [1 << k for k in range(_TOP + 1)]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The merge ranks in a file of base64 tokens and ranks, one pair a line."""
     with open(path, "rb") as lines:
@@ -51,7 +55,8 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     pair_rank = [rank_of(piece[k:k + 2], -1) for k in range(n - 1)]
     pair_rank.append(-1)
     buckets: dict[int, list[int]] = {}  # positions by rank, each a heap
-    words: dict[int, int] = {}  # which of 256 ranks have positions, by rank >> 8
+    # Low ranks have high bits, since an integer's length gives its highest bit at once.
+    words: dict[int, int] = {}  # which of 256 ranks have positions
     top = 0  # which words have a bit set
     for k, rank in enumerate(pair_rank):
         if rank >= 0:
@@ -59,19 +64,21 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
                 buckets[rank].append(k)
             else:
                 buckets[rank] = [k]
-                words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
-                top |= 1 << (rank >> 8)
+                word = _TOP - (rank >> 8)
+                words[word] = words.get(word, 0) | _BITS[~rank & 255]
+                top |= _BITS[word]
     while top:
-        word = (top & -top).bit_length() - 1
+        word = top.bit_length() - 1
         bits = words[word]
-        rank = word << 8 | (bits & -bits).bit_length() - 1
+        bit = bits.bit_length() - 1
+        rank = (_TOP - word << 8) + 255 - bit
         bucket = buckets[rank]
         k = heappop(bucket)
         if not bucket:
             del buckets[rank]
-            words[word] = bits = bits & bits - 1
+            words[word] = bits = bits ^ _BITS[bit]
             if not bits:
-                top &= top - 1
+                top ^= _BITS[word]
         if pair_rank[k] != rank:
             continue  # a merge nearby has changed this pair
         gone = after[k]
@@ -90,8 +97,9 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
                     heappush(buckets[new], at)
                 else:
                     buckets[new] = [at]
-                    words[new >> 8] = words.get(new >> 8, 0) | 1 << (new & 255)
-                    top |= 1 << (new >> 8)
+                    word = _TOP - (new >> 8)
+                    words[word] = words.get(word, 0) | _BITS[~new & 255]
+                    top |= _BITS[word]
             if at == left or left < 0:
                 break
             at = left
