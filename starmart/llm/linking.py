@@ -68,28 +68,29 @@ def _bits(values: Iterable[Column]) -> Column:
     return reduce(operator.add, map(F.bit_count, values))
 
 
-def group_by_buckets(buckets: DataFrame, sketch: list[str], most_unequal: int,
+def group_by_buckets(buckets: DataFrame, sketch: list[str],
                      confirm: Callable[[DataFrame], DataFrame],
                      budget: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(id, component) of the items linked to any other.
 
-    ``buckets`` has long columns ``key``, ``id`` and those named in ``sketch``.
-    Only pairs whose sketches differ in at most ``most_unequal`` bits are
-    considered; ``confirm`` takes pairs (a, b) and returns those truly linked.
+    ``buckets`` has long columns ``key``, ``id`` and those named in ``sketch``,
+    and an int ``slack``. Only pairs whose sketches differ in at most as many
+    bits as the greater slack of the two are considered; ``confirm`` takes pairs
+    (a, b) and returns those truly linked.
 
     ``budget`` saves checks in large groups of items that are alike but not
     linked. It takes ids and returns longs (id, need, have), such that two
     items can only be linked if both needs together are at most either's have.
     """
     def promising(x: str, y: str) -> Column:
-        return _bits(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}")) for s in sketch) <= most_unequal
+        return _bits(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}")) for s in sketch) <= F.greatest(f"{x}.slack", f"{y}.slack")
 
     order = F.xxhash64("key")
     # Most buckets hold two items by chance. What differs between the two is told by their bits' "or" and "and".
     apart = _bits(F.bit_or(s).bitwiseXOR(F.bit_and(s)) for s in sketch)
     shared = saved(buckets.withColumn("place", F.col("id").bitwiseXOR(order)).groupBy("key")
                    .agg(F.min("place").alias("first"), F.max("place").alias("last"),
-                        ((F.count("*") == 2) & (apart > most_unequal)).alias("chance"))
+                        ((F.count("*") == 2) & (apart > F.max("slack"))).alias("chance"))
                    .where("first < last and not chance").select("key", F.col("first").bitwiseXOR(order).alias("leader")), "shared-buckets")
     members = saved(buckets.join(shared, "key"), "members")
     # Saved, so that the pairs of a leader with very many followers can be split in the joins below.
@@ -107,16 +108,16 @@ def group_by_buckets(buckets: DataFrame, sketch: list[str], most_unequal: int,
     mixed = saved(grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low < high").select("key"), "mixed-buckets")
     rest = saved(grouped.join(mixed, "key"), "open")
-    each = rest.groupBy("id").agg(F.collect_set("key").alias("keys"))  # as many as an item has buckets
-    each = each.join(budget(each.select("id")), "id") if budget else each.withColumns({"need": F.lit(0), "have": F.lit(0)})
-    rest = saved(rest.join(each, "id"), "open")
-    x, y = rest.alias("x"), rest.alias("y")
-    # A pair that shares several buckets is taken from the first of them.
-    across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-                     & (F.col("x.need") + F.col("y.need") <= F.least("x.have", "y.have")) & promising("x", "y")
-                     & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")))
-              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
-    more = saved(confirm(saved(across, "pairs")), "near")
+    wanted = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
+    if budget:
+        each = rest.groupBy("id").agg(F.collect_set("key").alias("keys"))  # as many as an item has buckets
+        rest = saved(rest.join(each.join(budget(each.select("id")), "id"), "id"), "open")
+        wanted &= F.col("x.need") + F.col("y.need") <= F.least("x.have", "y.have")
+    wanted &= promising("x", "y")
+    if budget:  # a pair that shares several buckets is taken from the first of them
+        wanted &= F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
+    across = rest.alias("x").join(rest.alias("y"), wanted).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    more = saved(confirm(saved(across if budget else across.distinct(), "pairs")), "near")
     if more.isEmpty():
         return groups
     # A component is a single item to the links that were found later.

@@ -143,10 +143,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
                     .agg(F.min("doc_id").alias("id")), "classes")
     firsts = (each.join(classes.withColumnRenamed("id", "doc_id"), ["doc_id", "set_a", "set_b", "n_shingles"])
               .dropDuplicates(["doc_id"]))
-    buckets = firsts.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"), "s0", "s1", "s2", "s3")
     # Four and a half standard deviations beyond the unequal bits expected of a pair at the limit.
     expected = (1 + percent / 100) / 2
     unequal = REGISTERS * (1 - expected) + 4.5 * (REGISTERS * expected * (1 - expected)) ** 0.5
+    buckets = firsts.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"), "s0", "s1", "s2", "s3",
+                            F.lit(int(unequal)).alias("slack"))
 
     def full_sets(wanted: DataFrame) -> DataFrame:
         sizes = wanted.toDF("doc_id").join(ids, "doc_id")
@@ -170,7 +171,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
         x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
 
-    groups = group_by_buckets(buckets, ["s0", "s1", "s2", "s3"], int(unequal), confirm, budget).withColumnsRenamed({"component": "component_id"})
+    groups = group_by_buckets(buckets, ["s0", "s1", "s2", "s3"], confirm, budget).withColumnsRenamed({"component": "component_id"})
     linked = classes.join(groups, "id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
     linked = saved(linked, "components")

@@ -103,12 +103,34 @@ def test_repeated_lines_leave_their_first_occurrence(spark):
     assert got == {1: texts[0], 2: c, 4: "short\nline", 5: texts[4]}
 
 
-def test_lines_within_three_bits_and_few_edits_repeat(spark):
+def test_long_lines_with_few_edits_repeat(spark):
     words = prose(4, 400)
     texts = [" ".join(words), edited(words, 200), " ".join(reversed(prose(5, 400)))]
     assert {r.doc_id for r in line_dedup.drop_repeated_lines(docs(spark, texts)).collect()} == {1, 3}
 
 
+def test_near_lines_equal_brute_force(spark):
+    rng, texts = random.Random(6), []
+    common = prose(7, 25)  # in most lines, as articles are
+    for n in [5, 7, 10, 14, 20, 30, 50] * 4:
+        line = [rng.choice(common) if rng.random() < 0.5 else w for w in prose(rng.random(), n)]
+        texts += [" ".join(line), edited(line, rng.randrange(n))]
+        for at in rng.sample(range(n), n // 5 + rng.randrange(2)):
+            line[at:at + 1] = rng.choice([[], ["new", "words"], ["other"]])
+        texts.append(" ".join(line))
+    codes = {w: k for k, w in enumerate(sorted({w for t in texts for w in t.split()}))}
+    rows = [np.array([codes[w] for w in t.split()], np.uint16) for t in texts]
+    root = list(range(len(rows)))
+    links = [(a, b) for b, y in enumerate(rows) for a, x in enumerate(rows[:b]) if x.tolist() == y.tolist() or (
+        min(len(x), len(y)) >= 5 and 5 * line_dedup.edit_distance(x, y) <= max(len(x), len(y)))]
+    for _ in range(10):
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    assert sum(b == a + 1 for a, b in links) >= 28
+    got = {r.doc_id for r in line_dedup.drop_repeated_lines(docs(spark, texts)).collect()}
+    assert got == {k + 1 for k, r in enumerate(root) if k == r}
+
+
 def test_repeated_lines_of_odd_rows(spark, odd):
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(odd).collect()}
     assert got == {r.doc_id: r.text for r in odd.where("doc_id <> 5").collect()}
