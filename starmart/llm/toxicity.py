@@ -16,7 +16,7 @@ import math
 import os
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -45,22 +45,40 @@ SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 Term = tuple[str, bool, float]
 
 
+#: What each misspelt letter divides the odds by that a term speaks for a toxic text.
+EDIT_ODDS = 6
+
+
 def edits_allowed(length: int) -> int:
     """How many letters of a term of this length may be misspelt."""
     return 0 if length < 6 else 1 if length < 10 else 2
 
 
+def misspelt(weight: float, edits: int) -> float:
+    """The weight of a term that is spelt with so many edits."""
+    return round(weight / (weight + (1 - weight) * EDIT_ODDS**edits), 4) if edits else weight
+
+
 class Lexicon:
     """Weights of words by the terms that they spell, begin with or misspell.
 
     A term is (text, whether longer words may begin with it, weight from 0 to
-    1). Each edit halves the weight.
+    1). An edit is a letter left out, added or changed, or two neighbours
+    swapped. Words of five letters may only have two swapped, as other edits
+    often make another word of them. Whole words of weight 0 are known to be no
+    misspellings.
     """
 
     def __init__(self, terms: Iterable[Term]) -> None:
         self.children: list[dict[str, int]] = [{}]
         self.full, self.stem, self.edits, self.reach = [0.0], [0.0], [0], [0]
-        for term, stem, weight in terms:
+        terms = list(terms)
+        self.harmless = {term for term, _, weight in terms if not weight}
+        swapped = [(term[:k] + term[k + 1] + term[k] + term[k + 2:], False, misspelt(weight, 1))
+                   for term, stem, weight in terms if len(term) == 5 and not stem for k in range(4) if term[k] != term[k + 1]]
+        for term, stem, weight in terms + swapped:
+            if not weight:
+                continue
             node, edits = 0, edits_allowed(len(term))
             for letter in term:
                 self.reach[node] = max(self.reach[node], edits)
@@ -71,17 +89,18 @@ class Lexicon:
                         values.append(0)
                 node = self.children[node][letter]
             self.reach[node] = max(self.reach[node], edits)
-            self.edits[node] = edits
-            (self.stem if stem else self.full)[node] = weight
+            self.edits[node] = max(self.edits[node], edits)
+            values = self.stem if stem else self.full
+            values[node] = max(values[node], weight)
         self.states: dict[frozenset, int] = {}
-        self.members: list[dict[int, int]] = []
+        self.members: list[dict[int | tuple[int, str], int]] = []  # (node, letter): reached if this letter is next
         self.steps: list[dict[str, int]] = []
         self.weights: list[tuple[float, float]] = []
         self._state({0: 0})
 
-    def _state(self, costs: dict[int, int]) -> int:
+    def _state(self, costs: dict[int | tuple[int, str], int]) -> int:
         """The number of the state that holds these nodes, after letters left out of the word."""
-        waiting = list(costs)
+        waiting = [node for node in costs if isinstance(node, int)]
         while waiting:
             node = waiting.pop()
             for child in self.children[node].values():
@@ -94,25 +113,35 @@ class Lexicon:
             self.members.append(costs)
             self.steps.append({})
             self.weights.append(tuple(
-                max((values[n] / 2**cost for n, cost in costs.items() if cost <= self.edits[n]), default=0.0)
+                max((misspelt(values[n], cost) for n, cost in costs.items()
+                     if isinstance(n, int) and values[n] and cost <= self.edits[n]), default=0.0)
                 for values in (self.stem, self.full)))
         return self.states[key]
 
     def _step(self, state: int, letter: str) -> int:
-        after: dict[int, int] = {}
+        after: dict[int | tuple[int, str], int] = {}
 
         def reached(node: int, cost: int) -> None:
             if cost < after.get(node, self.reach[node] + 1):
                 after[node] = cost
 
         for node, cost in self.members[state].items():
+            if isinstance(node, tuple):
+                if node[1] == letter:
+                    reached(node[0], cost)
+                continue
             reached(node, cost + 1)  # a letter too many
             for own, child in self.children[node].items():
                 reached(child, cost + (own != letter))
+                swapped = self.children[child].get(letter)
+                if own != letter and swapped and cost < self.reach[swapped]:
+                    after[swapped, own] = cost + 1
         return self._state(after)
 
     def weight(self, word: str) -> float:
         """The greatest weight that any term gives the word, or 0."""
+        if word in self.harmless:
+            return 0.0
         state, best = 0, 0.0
         for letter in word:
             steps = self.steps[state]
@@ -131,30 +160,43 @@ def learn_terms(texts: Iterable[tuple[str, bool]]) -> list[Term]:
     Takes (text, toxic). Repeated texts count once, and so do texts that have a
     term after the same word, as near copies do. A term must be so much
     commoner in toxic texts that chance would bring forth a tenth of such a term
-    among all terms there are.
+    among all terms there are. Whole words come first; a stem must be borne out
+    by other words than those. Words of clean texts that would pass for
+    misspellings follow with weight 0.
     """
     texts = [(WORD.findall(text.lower()), bad) for text, bad in sorted(set(texts))]
+    whole = _marks(texts, lambda word: [word])
+    stems = _marks(texts, lambda word: [word[:n] for n in STEMS if len(word) >= n and word not in whole])
+    terms = [(term, False, weight) for term, weight in whole.items()]
+    terms += [(term, True, weight) for term, weight in stems.items() if not any(term[:n] in stems for n in STEMS if n < len(term))]
+    lexicon, uses = Lexicon(terms), Counter()
+    for found, bad in texts:
+        for word in set(found):
+            uses[word] += -1 if bad else 1
+    return terms + [(word, False, 0.0) for word, n in sorted(uses.items()) if n > 0 and word not in whole
+                    and not any(word[:k] in stems for k in STEMS) and lexicon.weight(word)]
+
+
+def _marks(texts: list[tuple[list[str], bool]], terms_of: Callable[[str], list[str]]) -> dict[str, float]:
+    """Weights of the terms that mark toxic texts, given the terms of a word."""
     counts = Counter(), Counter()
     for found, bad in texts:
-        counts[bad].update({(w, False) for w in set(found)} | {(w[:n], True) for w in set(found) for n in STEMS if len(w) >= n})
+        counts[bad].update({term for word in set(found) for term in terms_of(word)})
     clean, toxic = counts
     base = sum(bad for _, bad in texts) / max(1, len(texts))
     tried = {term for term, n in toxic.items() if n >= MIN_TEXTS and n > clean[term]}
-    common = sum(n + toxic[term] >= MIN_TEXTS for term, n in clean.items()) + sum(
-        n >= MIN_TEXTS for term, n in toxic.items() if term not in clean)
+    common = sum(clean[term] + toxic[term] >= MIN_TEXTS for term in clean.keys() | toxic.keys())
     places = {(term, before) for found, bad in texts if bad for before, word in zip(["", *found], found)
-              for term in ((word, False), *((word[:n], True) for n in STEMS if len(word) >= n)) if term in tried}
+              for term in terms_of(word) if term in tried}
     contexts = Counter(term for term, _ in places)
-    terms: dict[str, Term] = {}
-    for term, stem in sorted(tried, key=lambda x: (not x[1], len(x[0]), x[0])):
-        n, other = min(toxic[term, stem], contexts[term, stem]), clean[term, stem]
+    weights = {}
+    for term in sorted(tried, key=lambda x: (len(x), x)):
+        n, other = min(toxic[term], contexts[term]), clean[term]
         share = n / (n + other)
         surprise = n * math.log(share / base) + (other * math.log((1 - share) / (1 - base)) if other else 0)
-        weight = (n + DOUBT * base) / (n + other + DOUBT)
-        covered = any(term[:k] in terms for k in STEMS if k < len(term) + (not stem))
-        if share > max(base, 0.5) and surprise > math.log(10 * common) and not covered:
-            terms[term] = term, stem, round(weight, 4)
-    return list(terms.values())
+        if share > max(base, 0.5) and surprise > math.log(10 * common):
+            weights[term] = round((n + DOUBT * base) / (n + other + DOUBT), 4)
+    return weights
 
 
 def fit_lexicon(documents: DataFrame, labels: DataFrame, training: Column, most: int = TRAINING_TEXTS) -> list[Term]:

@@ -186,6 +186,17 @@ def test_lexicon_matches_stems_and_misspellings():
         0.8, 0.4, 0.4, 0.4, 0.0, 0.9, 0.0]
 
 
+def test_misspelt_insults_reach_the_threshold_with_a_learned_lexicon(spark):
+    # made-up labelled texts
+    insults = ["worthless", "pathetic", "loser"]
+    texts = [" ".join(prose(k, 20) + ([insults[k % 3]] if k % 2 else ["lose", "path", "worthy", "closer"])) for k in range(240)]
+    labels = spark.createDataFrame([(k + 1, k % 2) for k in range(240)], "doc_id long, toxic int")
+    lexicon = toxicity.Lexicon(toxicity.fit_lexicon(docs(spark, texts), labels, F.lit(True)))
+    assert all(lexicon.weight(w) >= toxicity.THRESHOLD for w in [
+        *insults, "wrothless", "worthles", "worthlesss", "pahtetic", "pathetik", "lsoer"])
+    assert not any(lexicon.weight(w) for w in ("lose", "path", "worthy", "closer", "pathway"))
+
+
 def test_quoted_terms_count_less():
     # made-up insult
     text = 'They wrote "you zonkhead" on it'.encode()
