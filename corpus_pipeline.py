@@ -36,7 +36,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    return decontamination.drop_leaks(docs, decontamination.question_and_answer(items))
+    return decontamination.drop_leaks(docs, decontamination.whole_items(items))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

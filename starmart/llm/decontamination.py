@@ -7,7 +7,8 @@ in block-max WAND, a block is skipped when its greatest weights for the
 passage's words can't add up to the threshold, and only the items of the other
 blocks are scored. All passages of a slice of documents go through a step
 together. Items above the threshold are then verified: long enough runs of
-equal words must cover both the question and the answer.
+equal words, and the equal words in line with them, must cover both the question
+and the answer.
 """
 
 from __future__ import annotations
@@ -118,13 +119,26 @@ class Index:
                     yield int(text[p]), int(starts[p]), int(ends[p]), int(self.owner[low + k]), float(scores[k])
 
     def overlap(self, item: int, passage: np.ndarray) -> tuple[float, float]:
-        """Shares of the question's and of the answer's words that runs shared with the passage cover."""
+        """Shares of the question's and of the answer's words that are covered.
+
+        Covered are the runs shared with the passage, and up to ``RUN`` words
+        before and after each that stand in the passage at the same distance
+        from it, or one word off. So an edited word costs only itself.
+        """
         own, question = self.items.hashes[item], self.items.question[item]
         size = min(RUN, len(own))
-        shared = np.isin(runs(own, size), runs(passage, size))
+        there = runs(passage, size)
+        order = np.argsort(there)
+        low, high = (np.searchsorted(there[order], runs(own, size), side) for side in ("left", "right"))
         covered = np.zeros(len(own), bool)
-        for k in range(size):
-            covered[k:k + len(shared)] |= shared
+        at = np.repeat(np.arange(len(low)), high - low)  # each place of each shared run, in the item and in the passage
+        to = order[np.arange(len(at)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[at]]
+        for k in range(-RUN, size + RUN):
+            for off in (0,) if 0 <= k < size else (-1, 0, 1):
+                x, y = at + k, to + k + off
+                inside = (x >= 0) & (x < len(own)) & (y >= 0) & (y < len(passage))
+                x, y = x[inside], y[inside]
+                covered[x[own[x] == passage[y]]] = True
         return tuple(float(part.mean()) if len(part) else 1.0 for part in (covered[:question], covered[question:]))
 
 
@@ -175,8 +189,8 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0
     ``items`` has item_id, question and answer (may be null). ``threshold`` is
     the share of its own BM25 score that an item, or a piece of a long one, must
     reach in a passage; ``overlap`` is the share of words, of the question and
-    of the answer, that runs of five equal words must cover. Items without
-    words, and null or empty texts, match nothing.
+    of the answer, that runs of five equal words, and equal words next to them,
+    must cover. Items without words, and null or empty texts, match nothing.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     passes = -(-items.count() // ITEMS_AT_ONCE)
@@ -200,15 +214,12 @@ def drop_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
 
 
-def question_and_answer(items: DataFrame) -> DataFrame:
-    """Items given as one text: the last sentence is the answer, what stands before it the question."""
-    last = r"(?s)^(.*[.!?])\s+(\S.*?)\s*$"
-    answer = F.regexp_extract("text", last, 2)
-    question = F.when(answer != "", F.regexp_extract("text", last, 1)).otherwise(F.col("text"))
-    return items.select("item_id", question.alias("question"), answer.alias("answer"))
+def whole_items(items: DataFrame) -> DataFrame:
+    """Items given as one text, which is compared as a whole: none of its sentences is known to be the answer."""
+    return items.select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
 
 
 def leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document of the documents table that holds an item of the benchmark table."""
     documents, items = (spark.read.parquet(os.path.join(sf_dir, f"{t}.parquet")) for t in ("documents", "benchmark"))
-    return benchmark_leaks(documents, question_and_answer(items))
+    return benchmark_leaks(documents, whole_items(items))

@@ -151,6 +151,16 @@ def test_benchmark_items_are_found_only_where_they_stand(spark):
     assert decontamination.benchmark_leaks(docs(spark, texts), items.limit(0)).count() == 0
 
 
+def test_items_with_one_edited_word_near_their_end_are_found(spark):
+    item = prose(1, 20)
+    text = " ".join(item[:17]) + ". " + " ".join(item[17:]) + "."
+    items = decontamination.whole_items(spark.createDataFrame([(1, text)], "item_id long, text string"))
+    around = " ".join(prose(2, 40))
+    texts = [f"{around} {edited(item, at)} {around}" for at in range(14, 20)]
+    texts += [" ".join(item[:15] + item[16:]), around, " ".join(item[:10]) + " " + around]
+    assert {r.doc_id for r in decontamination.benchmark_leaks(docs(spark, texts), items).collect()} == set(range(1, 8))
+
+
 def ranks_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
