@@ -26,6 +26,9 @@ REGISTERS, BANDS = 256, 32
 #: With 32 bands of 8 registers, a pair of similarity 0.8 shares a band with
 #: probability 0.997, and one of 0.85 with 0.99996.
 
+#: Sets of fewer shingles fill most registers by borrowing, so their bits don't differ independently and tell too little.
+FEW_SHINGLES = 64
+
 _rng = np.random.default_rng(7)
 _FIRST = _rng.permutation(REGISTERS)
 _STRIDE = _rng.integers(0, REGISTERS // 2, REGISTERS) * 2 + 1
@@ -147,7 +150,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     expected = (1 + percent / 100) / 2
     unequal = REGISTERS * (1 - expected) + 4.5 * (REGISTERS * expected * (1 - expected)) ** 0.5
     buckets = firsts.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"), "s0", "s1", "s2", "s3",
-                            F.lit(int(unequal)).alias("slack"))
+                            F.when(F.col("n_shingles") < FEW_SHINGLES, REGISTERS).otherwise(int(unequal)).alias("slack"))
 
     def full_sets(wanted: DataFrame) -> DataFrame:
         sizes = wanted.toDF("doc_id").join(ids, "doc_id")

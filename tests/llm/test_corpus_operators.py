@@ -77,6 +77,12 @@ def test_near_duplicates_equal_brute_force(spark):
         k + 1: (len(s), root[k] + 1) for k, s in enumerate(sets)}
 
 
+def test_near_duplicates_of_very_short_texts(spark):
+    texts = [" ".join(prose(k, 9)[:n]) for k in range(50) for n in (9, 8)]  # five shingles, four of them shared; each pair shares a band
+    rows = near_duplicates.near_duplicate_groups(docs(spark, texts)).collect()
+    assert {r.doc_id for r in rows if r.kept} == set(range(1, 101, 2))
+
+
 def test_near_duplicates_of_odd_rows(spark, odd):
     rows = {r.doc_id: r.kept for r in near_duplicates.near_duplicate_groups(odd.union(odd)).collect()}
     assert rows == {k: k != 5 for k in range(1, 9)}
