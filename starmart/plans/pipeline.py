@@ -199,14 +199,19 @@ class Warehouse:
             return self.spark.read.parquet(versions[f"clean/{table}"])
         return self.tables.read(f"clean/{table}")
 
-    def build(self, as_of: date, clean_versions: dict[str, str] | None = None) -> Star:
-        """Warehouse tables merged onto the published ones (lazy)."""
+    def build(self, as_of: date, clean_versions: dict[str, str] | None = None, tables: list[str] | None = None) -> Star:
+        """Warehouse tables merged onto the published ones (lazy).
+
+        With ``tables``, only those are built. The fact then takes its keys from the
+        published version of every other dimension, and has none where there is none.
+        """
+        loading = set(tables or WAREHOUSE_TABLES)
         c = {t: self._clean(t, clean_versions) for t in CLEAN_TABLES}
         existing = {t: self.tables.read(t) for t in WAREHOUSE_TABLES if self.tables.has(t)}
         cal = model.dim_date(self.spark, *self.calendar)
         if "dim_date" in existing:
             cal = merge.insert_if_absent(existing["dim_date"], cal, ["date_key"])
-        geo = model.dim_geography(self.staged("geolocation"))
+        geo = model.dim_geography(self.staged("geolocation")) if "dim_geography" in loading else None
         products = model.dim_product(c["products"])
         sellers = model.dim_seller(c["sellers"])
         source = c["customers"].withColumnRenamed("customer_zip_code_prefix", "customer_zip_prefix")
@@ -216,7 +221,7 @@ class Warehouse:
             customers = model.customer_snapshot_dim(c["customers"], as_of)
         for name, key in (("dim_geography", "zip_code_prefix"), ("dim_product", "product_id"),
                           ("dim_seller", "seller_id")):
-            if name in existing:
+            if name in existing and name in loading:
                 new = {"dim_geography": geo, "dim_product": products, "dim_seller": sellers}[name]
                 merged = merge.upsert(existing[name], new, [key])
                 if name == "dim_geography":
@@ -225,6 +230,9 @@ class Warehouse:
                     products = merged
                 else:
                     sellers = merged
+        customers, products, sellers = (
+            built if name in loading else existing.get(name, built.where("false"))
+            for name, built in (("dim_customer", customers), ("dim_product", products), ("dim_seller", sellers)))
         fact = model.fact_orders(c["orders"], c["order_items"], model.payments_per_order(c["order_payments"]),
                                  c["order_reviews"], customers, products, sellers)
         if "fact_orders" in existing:
@@ -258,7 +266,7 @@ class Warehouse:
         if unknown := set(tables or []) - set(WAREHOUSE_TABLES):
             raise ValueError(f"no such warehouse tables: {', '.join(sorted(unknown))}")
         run_at = run_at or datetime.now()
-        star = self.build(as_of or run_at.date(), clean_versions)
+        star = self.build(as_of or run_at.date(), clean_versions, tables)
         written = self.write_star(star, tables)
         sizes = self._sizes(written)
         lineage = self.lineage_rows(sizes, clean_versions, run_at)
@@ -486,6 +494,26 @@ def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.tables.read("fact_orders").select(*FACT_COLUMNS)
 
 
+def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact alone from all deliveries, against dimensions that only know the early ones.
+
+    Returns the stored fact with the ids of the dimension rows that its keys point to.
+    """
+    from starmart.sources.feeds import read_feeds
+    feeds = read_feeds(spark, data_dir)
+    early = {f: df.filter(F.col("received_at") < _ts_lit(REFRESH_CUTOVER)) for f, df in feeds.items()}
+    wh, run_at = _fresh(spark, "load_fact"), _run_time(spark, data_dir)
+    for given, tables in ((early, ["dim_product", "dim_seller", "dim_customer", "fact_orders"]), (feeds, ["fact_orders"])):
+        cleaned = clean_all(given)
+        wh.tables.publish({f"clean/{t}": wh.tables.write(f"clean/{t}", cleaned[t].data) for t in CLEAN_TABLES})
+        wh.run_load(LOAD_AS_OF, run_at=run_at, tables=tables)
+    fact = wh.tables.read("fact_orders").select(*FACT_COLUMNS)
+    for party in ("customer", "product", "seller"):
+        fact = fact.join(wh.tables.read(f"dim_{party}").select(f"{party}_key", f"{party}_id"), f"{party}_key", "left")
+    keys = ["order_key", "order_id", "order_item_id", "customer_key", "product_key", "seller_key"]
+    return fact.select(*keys, "customer_id", "product_id", "seller_id", *(c for c in FACT_COLUMNS if c not in keys))
+
+
 def _write_fact(wh: Warehouse, fact: DataFrame) -> dict[str, str]:
     path = wh.tables.write("fact_orders", fact.hint("rebalance", "order_month"), partition_by="order_month")
     return {d.split("=", 1)[1]: f"{path}/{d}" for d in wh.tables.fs.list_dirs(path)

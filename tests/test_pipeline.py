@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import analytics
+from starmart.operators.model import FACT_COLUMNS
 from starmart.operators.quality import QualityGateFailed
 from starmart.plans import cleaning, pipeline, quality, warehouse
 from starmart.sources import store
@@ -176,3 +177,18 @@ def test_a_month_is_written_by_several_tasks(spark, small_dir, tmp_path):
     finally:
         spark.conf.unset(size)
     assert len(list(Path(parts["201801"]).glob("part-*"))) > 1
+
+
+def test_fact_loaded_alone_takes_keys_of_stored_dimensions(spark, small_dir):
+    rows = pipeline.load_fact(spark, small_dir).collect()
+    whole = warehouse.build_warehouse(spark, small_dir)
+    values = [c for c in FACT_COLUMNS if c not in ("order_key", "customer_key", "product_key", "seller_key")]
+    assert sorted(str([r[c] for c in values]) for r in rows) == sorted(
+        str([r[c] for c in values]) for r in whole.star.fact.collect())
+    orders = {r.order_id: r.customer_id for r in whole.clean("orders").collect()}
+    for party in ("customer", "product", "seller"):
+        known = [r for r in rows if r[f"{party}_key"] is not None]
+        assert 0 < len(known) < len(rows) or party == "seller"
+        assert all(r[f"{party}_id"] is not None for r in known)  # no key without a stored row
+        assert all(r[f"{party}_id"] is None for r in rows if r[f"{party}_key"] is None)
+    assert all(r.customer_id in (None, orders[r.order_id]) for r in rows)
