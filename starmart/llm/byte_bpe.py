@@ -7,6 +7,10 @@ is found by the first set bits however many pairs wait. Merged neighbours are
 a linked list, and entries that a merge has outdated are skipped when met. A
 pre-token of n bytes thus takes about n log n steps, and a megabyte without
 any space is no problem.
+
+Common words are short, and a task meets very many new ones at once. They go
+through one such queue together: for each rank, the first pair of every word that
+waits for it is merged in the same array operations.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heappop, heappush
@@ -26,6 +30,8 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from starmart.llm.memo import Memo
+
 #: How the vocabulary's texts are cut into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -35,8 +41,9 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
-_TOP = 1023  # the word of the lowest ranks; ranks lie below 256 * 1024
-_BITS = [1 << k for k in range(_TOP + 1)]
+_BITS = [1 << k for k in range(256)]
+#: Fewer new chunks than this are encoded one by one.
+FEW_CHUNKS = 2_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,65 +52,68 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token."""
+class RankQueue:
+    """The least waiting rank, by a bitmap of two levels: which words of 256 ranks have any, and which ranks of a word."""
+
+    def __init__(self, highest: int) -> None:
+        # An integer's length gives its highest bit at once, so low ranks have high bits.
+        self.highest, self.words, self.top = highest, {}, 0
+
+    def add(self, rank: int) -> None:
+        word, bit = divmod(self.highest - rank, 256)
+        self.words[word] = self.words.get(word, 0) | _BITS[bit]
+        self.top |= 1 << word
+
+    def first(self) -> int:
+        word = self.top.bit_length() - 1
+        return self.highest - 256 * word - self.words[word].bit_length() + 1
+
+    def remove(self, rank: int) -> None:
+        word, bit = divmod(self.highest - rank, 256)
+        self.words[word] ^= _BITS[bit]
+        if not self.words[word]:
+            self.top ^= 1 << word
+
+
+def encode_piece(piece: bytes, ranks: dict[bytes, int], highest: int) -> list[int]:
+    """Token ids of one pre-token, by ranks up to ``highest``."""
     rank_of = ranks.get
     if (whole := rank_of(piece)) is not None:
         return [whole]
     n = len(piece)
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    pair_rank = [rank_of(piece[k:k + 2], -1) for k in range(n - 1)]
-    pair_rank.append(-1)
+    pair_rank = [-1] * n
     buckets: dict[int, list[int]] = {}  # positions by rank, each a heap
-    # Low ranks have high bits, since an integer's length gives its highest bit at once.
-    words: dict[int, int] = {}  # which of 256 ranks have positions
-    top = 0  # which words have a bit set
-    for k, rank in enumerate(pair_rank):
-        if rank >= 0:
-            if rank in buckets:
-                buckets[rank].append(k)
-            else:
-                buckets[rank] = [k]
-                word = _TOP - (rank >> 8)
-                words[word] = words.get(word, 0) | _BITS[~rank & 255]
-                top |= _BITS[word]
-    while top:
-        word = top.bit_length() - 1
-        bits = words[word]
-        bit = bits.bit_length() - 1
-        rank = (_TOP - word << 8) + 255 - bit
-        bucket = buckets[rank]
-        k = heappop(bucket)
-        if not bucket:
+    queue = RankQueue(highest)
+
+    def wait(at: int, rank: int) -> None:
+        pair_rank[at] = rank
+        if rank in buckets:
+            heappush(buckets[rank], at)
+        elif rank >= 0:
+            buckets[rank] = [at]
+            queue.add(rank)
+
+    for k in range(n - 1):
+        wait(k, rank_of(piece[k:k + 2], -1))
+    while queue.top:
+        rank = queue.first()
+        k = heappop(buckets[rank])
+        if not buckets[rank]:
             del buckets[rank]
-            words[word] = bits = bits ^ _BITS[bit]
-            if not bits:
-                top ^= _BITS[word]
+            queue.remove(rank)
         if pair_rank[k] != rank:
             continue  # a merge nearby has changed this pair
         gone = after[k]
         after[k] = follows = after[gone]
         pair_rank[gone] = -1
-        left = before[k]
         if follows < n:
             before[follows] = k
-            pair_rank[k] = new = rank_of(piece[k:after[follows]], -1)
+            wait(k, rank_of(piece[k:after[follows]], -1))
         else:
-            pair_rank[k] = new = -1
-        at = k
-        while True:  # the pair that the merged token begins, then the one that it ends
-            if new >= 0:
-                if new in buckets:
-                    heappush(buckets[new], at)
-                else:
-                    buckets[new] = [at]
-                    word = _TOP - (new >> 8)
-                    words[word] = words.get(word, 0) | _BITS[~new & 255]
-                    top |= _BITS[word]
-            if at == left or left < 0:
-                break
-            at = left
-            pair_rank[left] = new = rank_of(piece[left:follows], -1)
+            pair_rank[k] = -1
+        if before[k] >= 0:
+            wait(before[k], rank_of(piece[before[k]:follows], -1))
     ids, k = [], 0
     while k < n:
         ids.append(ranks[piece[k:after[k]]])
@@ -111,27 +121,106 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Memo(dict):
-    """Results of ``make`` by text, made when first asked for; long texts are not kept.
-
-    Holds ``most`` results, and the ``most`` before them. What is asked for
-    again moves up from those, so that frequent texts stay.
-    """
-
-    def __init__(self, make: Callable[[str], object], most: int) -> None:
-        super().__init__()
-        self.make, self.most, self.earlier = make, most, {}
-
-    def __missing__(self, text: str) -> object:
-        made = self.earlier.get(text)
-        if made is None:
-            made = self.make(text)
-        if len(text) <= 64:
-            if len(self) >= self.most:  # bounds a worker's memory
-                self.earlier = dict(self)
-                self.clear()
-            self[text] = made
-        return made
+class PieceEncoder:
+    """Encodes many short pre-tokens in one queue."""
+
+    def __init__(self, ranks: dict[bytes, int], highest: int) -> None:
+        self.highest = highest
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
+        pairs = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = rank
+        self.keys = np.array(sorted(pairs), np.int64)
+        self.ranks = np.array([pairs[k] for k in self.keys.tolist()] + [-1])
+
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each two neighbours' joined bytes, -1 if they are no token."""
+        keys = left << 32 | right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys.take(at, mode="clip") == keys, self.ranks[at], -1) if len(self.keys) else np.full(len(keys), -1)
+
+    def __call__(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all the pieces, and each piece's range of them."""
+        data = np.frombuffer(b"\n".join(pieces) + b"\n", np.uint8)
+        sizes = np.array([len(p) + 1 for p in pieces])
+        ends, owner = np.cumsum(sizes) - 1, np.repeat(np.arange(len(pieces)), sizes)
+        token = self.of_byte[data]
+        token[ends] = self.highest + 1  # no token, so that pieces don't merge
+        after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
+        pair = np.append(self.pair_ranks(token[:-1], token[1:]), -1)
+        order = np.argsort(pair, kind="stable")
+        order = order[np.searchsorted(pair[order], 0):]
+        ranks, borders = np.unique(pair[order], return_index=True)
+        buckets = dict(zip(ranks.tolist(), np.split(order, borders[1:]), strict=False))
+        later: dict[int, list[int]] = {}  # positions that merges have added
+        queue = RankQueue(self.highest)
+        for rank in buckets:
+            queue.add(rank)
+        while queue.top:
+            rank = queue.first()
+            at = buckets.pop(rank, np.zeros(0, np.int64))
+            if rank in later:
+                at = np.unique(np.concatenate([at, later.pop(rank)]))
+            at = at[pair[at] == rank]  # a merge nearby may have changed the pair
+            first = np.ones(len(at), bool)
+            first[1:] = owner[at[1:]] != owner[at[:-1]]
+            if first.all():
+                queue.remove(rank)
+            else:  # a piece's next such pair waits, as merging the first may change it or make a lower rank
+                buckets[rank], at = at[~first], at[first]
+            gone = after[at]
+            follows = after[gone]
+            after[at], before[follows] = follows, at
+            token[at], token[gone], pair[gone] = rank, -1, -1
+            changed = np.concatenate([at, before[at[before[at] >= 0]]])
+            new = self.pair_ranks(token[changed], token[after[changed]])
+            pair[changed] = new
+            for k, made in zip(changed[new >= 0].tolist(), new[new >= 0].tolist(), strict=True):
+                if made in later:
+                    later[made].append(k)
+                else:
+                    later[made] = [k]
+                    queue.add(made)
+        token[ends] = -1
+        kept = token >= 0
+        return token[kept].astype(np.uint32), np.append(0, np.cumsum(kept)[ends])
+
+
+class ChunkEncoder(Memo):
+    """Ids by chunk of text: in decimal with spaces between, and packed."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str, most: int = 500_000) -> None:
+        super().__init__(most)
+        self.ranks, self.highest = ranks, max(ranks.values())
+        self.many, self.split = PieceEncoder(ranks, self.highest), regex.compile(pattern).findall
+        self.decimal = [str(k) for k in range(self.highest + 1)]
+
+    def learn(self, chunks: set[str]) -> None:
+        """Encode the words that are new, all at once."""
+        new = [c for c in self.new(chunks) if not c.isspace()]
+        if len(new) < FEW_CHUNKS:
+            return  # each is encoded when met
+        pieces = self.split("\n".join(new))
+        if pieces.count("\n") != len(new) - 1:
+            return  # likewise, as the pattern joins line breaks to words
+        number: dict[str, int] = {}
+        places = np.array([number.setdefault(p, len(number)) for p in pieces])
+        ids, bounds = self.many([p.encode("utf-8") for p in number])
+        breaks = places == number["\n"]
+        sizes = np.where(breaks, 0, np.diff(bounds)[places])
+        ends = np.cumsum(sizes)
+        ids = ids[np.repeat(bounds[places] - ends + sizes, sizes) + np.arange(ends[-1])]
+        packed, decimal = ids.tobytes(), [self.decimal[i] for i in ids.tolist()]
+        borders = [0, *ends[breaks].tolist(), len(ids)]
+        for chunk, a, b in zip(new, borders[:-1], borders[1:], strict=True):
+            self.keep(chunk, (" ".join(decimal[a:b]), packed[4 * a:4 * b]))
+
+    def make(self, chunk: str) -> tuple[str, bytes]:
+        ids = [i for piece in self.split(chunk) for i in encode_piece(piece.encode("utf-8"), self.ranks, self.highest)]
+        return " ".join([self.decimal[i] for i in ids]), array("I", ids).tobytes()
 
 
 class Decoder:
@@ -152,19 +241,10 @@ class Decoder:
 
 
 @lru_cache(maxsize=2)
-def _coder(ranks_path: str, pattern: str) -> tuple[_Memo, Decoder]:
-    """Ids (as text and packed) by chunk, and the decoder. A worker keeps them for its next tasks."""
+def _coder(ranks_path: str, pattern: str) -> tuple[ChunkEncoder, Decoder]:
+    """The encoder and decoder. A worker keeps them for its next tasks."""
     ranks = read_ranks(ranks_path)
-    split = regex.compile(pattern).findall
-    pieces = _Memo(lambda piece: encode_piece(piece.encode("utf-8"), ranks), 300_000)
-
-    decimal = {rank: str(rank) for rank in ranks.values()}
-
-    def encode(chunk: str) -> tuple[str, bytes]:
-        ids = [i for piece in split(chunk) for i in pieces[piece]]
-        return " ".join([decimal[i] for i in ids]), array("I", ids).tobytes()
-
-    return _Memo(encode, 500_000), Decoder(ranks)
+    return ChunkEncoder(ranks, pattern), Decoder(ranks)
 
 
 def _shared_file(spark: SparkSession, path: str) -> str:
@@ -177,6 +257,10 @@ def _each_text(batches: Iterator[pa.RecordBatch], ranks_name: str, pattern: str)
     """(doc_id, text, packed ids, decimal ids by chunk, decoded bytes) of each row of doc_id and text."""
     chunks, decode = _coder(SparkFiles.get(ranks_name), pattern)
     for batch in batches:
+        met: set[str] = set()
+        for text in batch.column(1):
+            met.update(CHUNKS.findall(text.as_py() or ""))
+        chunks.learn(met)
         for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
             text = text.as_py() or ""
             found = list(map(chunks.__getitem__, CHUNKS.findall(text)))
