@@ -24,6 +24,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.llm.linking import saved
+from starmart.llm.memo import Memo
 from starmart.session import scratch_path
 
 SEQUENCE, BATCH = 2048, 256
@@ -34,27 +35,30 @@ FILES = "file string, first_doc long, ids long, documents long"
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()})
 
 
-class ChunkEncoder(dict):
+class ChunkEncoder(Memo):
     """Packed ids by run of characters, encoded by the tokenizers library when first met."""
 
-    def __init__(self, path: str, kind: type) -> None:
+    def __init__(self, path: str, kind: type, most: int = 700_000) -> None:
         from tokenizers import Tokenizer
 
-        super().__init__()
+        super().__init__(most)
         self.tokenizer, self.kind = Tokenizer.from_file(path), kind
         self.tokenizer.encode_special_tokens = True
 
+    def learn(self, chunks: set[str]) -> None:
+        """Encode the runs that are new, many in one call."""
+        new = self.new(chunks)
+        for first in range(0, len(new), 50_000):
+            part = new[first:first + 50_000]
+            for chunk, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.keep(chunk, np.array(made.ids, self.kind).tobytes())
+
+    def make(self, chunk: str) -> bytes:
+        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, self.kind).tobytes()
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, as the library gives them without special tokens."""
-        chunks = CHUNKS.findall(text)
-        new = [c for c in set(chunks) if c not in self]
-        if new:
-            if len(self) + len(new) > 1_000_000:  # bounds a worker's memory
-                self.clear()
-                new = list(set(chunks))
-            for chunk, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self[chunk] = np.array(made.ids, self.kind).tobytes()
-        return np.frombuffer(b"".join([self[c] for c in chunks]), self.kind)
+        return np.frombuffer(b"".join(map(self.__getitem__, CHUNKS.findall(text))), self.kind)
 
 
 @lru_cache(maxsize=2)
@@ -119,6 +123,10 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
         encoder = _encoder(path, kind)
         end, store, writer, total, index = np.array([end_id], kind), None, None, 0, []
         for batch in batches:
+            met: set[str] = set()
+            for text in batch.column(1):
+                met.update(CHUNKS.findall(text.as_py() or ""))
+            encoder.learn(met)
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 if writer is None:
                     store, base = open_folder(folder)
@@ -176,7 +184,8 @@ def read_documents(files: DataFrame, folder: str) -> DataFrame:
                     [docs["doc_id"].combine_chunks(), pa.array(starts + offset), pa.array(counts), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return before.repartition(F.col("file")).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # The number of tasks is given, since the few bytes that name the files would make a single one.
+    return before.repartition(max(1, files.count()), "file").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def open_sequences(store: fs.FileSystem, path: str) -> pa.NativeFile:
