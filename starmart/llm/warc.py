@@ -29,6 +29,8 @@ from starmart.llm.linking import saved
 from starmart.session import scratch_path
 
 BLOCK_LINES = 1_000
+#: Records that one task reads, about.
+CAPTURES_A_TASK = 5_000
 CAPTURES = "url_key string, page_id long, file string, offset long, length long"
 PARTS = "first_key string, last_key string, file string, directory_offset long, directory_length long, captures long"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -223,9 +225,11 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                              page(headers.get("WARC-Refers-To"))))
             yield _table(rows, RECORDS)
 
-    # Archives are read front to back, each in ranges that several tasks may share.
-    places = index.repartition("file").mapInArrow(entries, CAPTURES).select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(records, RECORDS)
+    # Archives are read front to back, each in ranges that several tasks may share. The numbers of tasks are given,
+    # since the few bytes that name the records would make a single one.
+    size = index.agg(F.count("*").alias("files"), F.coalesce(F.sum("captures"), F.lit(0)).alias("captures")).first()
+    places = index.repartition(max(1, size.files), "file").mapInArrow(entries, CAPTURES).select("file", "offset", "length")
+    return places.repartitionByRange(1 + size.captures // CAPTURES_A_TASK, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(records, RECORDS)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
