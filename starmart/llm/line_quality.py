@@ -21,6 +21,8 @@ from starmart.llm.text_bytes import text_slices, words
 
 #: Labelled texts that the field is fitted on, at most. They are chosen by a hash of their id.
 TRAINING_TEXTS = 6_000
+#: Lines that are learned from a text, at most: of a longer text, so many in the middle.
+TRAINING_LINES = 500
 THRESHOLD = 0.3
 STEPS, RATE, PENALTY = 300, 0.5, 1e-4
 
@@ -36,15 +38,15 @@ SYMBOL = 1 - np.maximum.reduce([UPPER, DIGIT, LETTER, STOP, SPACE])
 KINDS = np.stack([UPPER, DIGIT, LETTER, STOP, SPACE, SYMBOL])
 
 
-def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of every line with words, its length in bytes, and each text's range of such lines."""
+def own_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of every line with words by itself, its length in bytes, and each text's range of such lines."""
     ends = np.flatnonzero(data == 10) + 1
     borders = np.unique(np.concatenate([offsets, ends])).astype(np.int64)
     found = words(data, borders)
     counts = np.diff(found.bounds)
     some = np.flatnonzero(counts)
     if not len(some):
-        return np.zeros((0, 1 + 3 * 10)), np.zeros(0), np.zeros(len(offsets), np.int64)
+        return np.zeros((0, 10)), np.zeros(0), np.zeros(len(offsets), np.int64)
     starts, sizes, counts = borders[:-1][some], np.diff(borders)[some].astype(float), counts[some]
     shares = []
     for kind in KINDS:
@@ -63,12 +65,18 @@ def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
         upper / (letter + 1e-9), digit, np.minimum(stop * sizes / counts, 2), np.minimum(symbol * sizes / counts, 4) / 4,
         symbol, repeats, distinct * np.minimum(1, np.log1p(counts) / 5), np.minimum(letter * sizes / counts, 20) / 20,
         np.log1p(counts) / 5, (symbol > 0.1) * 1.0], axis=1)
-    bounds = np.searchsorted(starts, offsets)
+    return own, sizes, np.searchsorted(starts, offsets)
+
+
+def with_neighbours(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each line's features beside those of the lines before and after it in its text."""
+    if not len(own):
+        return np.zeros((0, 1 + 3 * own.shape[1]))
     before, after = np.vstack([own[:1] * 0, own[:-1]]), np.vstack([own[1:], own[:1] * 0])
     edges = bounds[:-1][np.diff(bounds) > 0]
     before[edges] = 0
     after[np.append(edges[1:], len(own)) - 1] = 0
-    return np.hstack([np.ones((len(own), 1)), own, before, after]), sizes, bounds
+    return np.hstack([np.ones((len(own), 1)), own, before, after])
 
 
 @dataclass
@@ -85,7 +93,8 @@ class Field:
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each text's quality: its lines' probabilities, weighted by their lengths."""
-        features, sizes, bounds = line_features(data, offsets)
+        own, sizes, bounds = own_features(data, offsets)
+        features = with_neighbours(own, bounds)
         good = np.concatenate([[0], np.cumsum(self.marginals(features, bounds) * sizes)])
         total = np.concatenate([[0], np.cumsum(sizes)])
         total, good = np.diff(total[bounds]), np.diff(good[bounds])
@@ -122,16 +131,15 @@ def chain_marginals(scores: np.ndarray, agree: float, bounds: np.ndarray) -> tup
     return good, alike
 
 
-def fit_field(texts: list[tuple[str, int]]) -> Field:
-    """Fit the field on (text, quality) pairs by gradient ascent on the lines' likelihood.
+def fit_field(texts: list[tuple[np.ndarray, int]]) -> Field:
+    """Fit the field on texts, each as its lines' own features and its quality, by gradient ascent on the lines' likelihood.
 
     Lines take the label of their text; texts of either label weigh the same in
     total, as do all texts of a label.
     """
-    raw = [text.encode("utf-8") for text, _ in texts]
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in raw])]).astype(np.int64)
     labels = np.array([label for _, label in texts], float)
-    features, _, bounds = line_features(np.frombuffer(b"".join(raw), np.uint8), offsets)
+    bounds = np.concatenate([[0], np.cumsum([len(own) for own, _ in texts])]).astype(np.int64)
+    features = with_neighbours(np.vstack([np.zeros((0, 10)), *(own for own, _ in texts)]), bounds)
     empty = float(labels[np.diff(bounds) == 0].mean()) if (np.diff(bounds) == 0).any() else 0.0
     if not len(features) or len(set(labels)) < 2:
         return Field(np.zeros(features.shape[1]), 0.0, float(labels.mean()) if len(labels) else 0.0)
@@ -162,9 +170,20 @@ def fit_quality(documents: DataFrame, labels: DataFrame, training: Column, most:
     """
     chosen = (labels.where("quality in (0, 1)").where(training).groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        F.coalesce("text", F.lit("")), "quality").toLocalIterator()
-    return fit_field(sorted((text, int(quality)) for text, quality in rows))
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("quality").cast("int"))
+    rows = texts.mapInArrow(_training_rows, "lines binary, quality int").toArrow()
+    return fit_field(sorted(((np.frombuffer(lines).reshape(-1, 10), quality) for lines, quality in zip(
+        rows["lines"].to_pylist(), rows["quality"].to_pylist(), strict=True)), key=lambda text: (text[0].tobytes(), text[1])))
+
+
+def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the features of its lines, so that no text itself has to leave its task."""
+    for batch in batches:
+        for first, data, offsets in text_slices(batch.column(0)):
+            own, _, bounds = own_features(data, offsets)
+            cut = np.maximum(np.diff(bounds) - TRAINING_LINES, 0) // 2
+            lines = [own[a + skip:min(b, a + skip + TRAINING_LINES)].tobytes() for a, b, skip in zip(bounds[:-1], bounds[1:], cut, strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.binary()), batch.column(1).slice(first, len(lines))], ["lines", "quality"])
 
 
 def quality_scores(documents: DataFrame, field: Field) -> DataFrame:

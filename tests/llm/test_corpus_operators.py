@@ -5,6 +5,7 @@ repeated rows, an empty table, and extra columns named like its own output.
 """
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -192,7 +193,7 @@ def test_long_pieces_are_encoded_quickly():
     ranks = byte_bpe.read_ranks(ranks_path())
     piece = ("ab" * 50_000 + "x" * 50_000).encode()
     back = {rank: token for token, rank in ranks.items()}
-    assert b"".join(back[i] for i in byte_bpe.encode_piece(piece, ranks)) == piece
+    assert b"".join(back[i] for i in byte_bpe.encode_piece(piece, ranks, max(back))) == piece
     assert regex.fullmatch(byte_bpe.SPLIT_PATTERN, piece.decode())
 
 
@@ -234,7 +235,9 @@ def test_quality_of_held_out_texts(spark, small_dir, odd):
     labels = spark.read.parquet(os.path.join(medium, "labels.parquet")).where("quality is not null")
     rows = line_quality.document_quality(spark, medium).join(labels, "doc_id").where("held_out").collect()
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.95
-    field = line_quality.fit_field([("a b c d", 1), ("!!! ### $$$", 0), ("", 0)])
+    some = docs(spark, ["a b c d", "!!! ### $$$", "", "x y\n" * 100_000])
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (4, 1)], "doc_id long, quality int")
+    field = line_quality.fit_quality(some, labels, F.lit(True))
     assert all(0 <= r.score <= 1 for r in line_quality.quality_scores(odd, field).collect())
     assert line_quality.quality_scores(odd.limit(0), field).count() == 0
 
@@ -303,10 +306,56 @@ def test_curated_rules_decide_before_mined_ones(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
-def test_memo_keeps_what_is_asked_for_again():
-    made = []
-    memo = byte_bpe._Memo(lambda text: made.append(text) or text.upper(), 2)
-    for text in ["often", "a", "often", "b", "often", "c", "often", "d", "often"]:
-        assert memo[text] == text.upper()
-    assert made.count("often") == 1
-    assert len(memo) + len(memo.earlier) <= 4
+def test_line_marginals_equal_all_labelings():
+    rng, agree = np.random.default_rng(6), 0.8
+    sizes = [1, 5, 0, 3]
+    bounds = np.append(0, np.cumsum(sizes))
+    scores = rng.normal(size=bounds[-1])
+    good, alike = line_quality.chain_marginals(scores, agree, bounds)
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        total, ups, same = 0.0, np.zeros(b - a), np.zeros(b - a)
+        for labels in itertools.product((0, 1), repeat=b - a):
+            labels = np.array(labels, int)
+            pairs = np.append(0, labels[1:] == labels[:-1]) if len(labels) else np.zeros(0)
+            weight = np.exp(labels @ scores[a:b] + agree * pairs.sum())
+            total, ups, same = total + weight, ups + weight * labels, same + weight * pairs
+        assert np.allclose(good[a:b], ups / total) and np.allclose(alike[a:b], same / total)
+
+
+def test_files_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "CAPTURES_A_TASK", 20)
+    texts = docs(spark, ["some words"] * 100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that small tables make several files
+    try:
+        files = token_files.write_token_files(texts, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), str(tmp_path))
+        pages = texts.select(F.col("doc_id").alias("page_id"), F.lit("http://a.b/").alias("url"), F.col("text").alias("html"))
+        index = warc.write_index(warc.write_archives(pages, str(tmp_path)), str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for read in (token_files.read_documents(files, str(tmp_path)), warc.read_archives(index, str(tmp_path))):
+        assert read.count() == 100
+        assert read.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_new_words_are_encoded_together_as_apart():
+    ranks = byte_bpe.read_ranks(ranks_path())
+    rng, highest = random.Random(8), max(ranks.values())
+    texts = {" " * (k % 2) + "".join(rng.choice("aabbcdeé=-T0'\x1c") for _ in range(rng.randrange(1, 30))) for k in range(6_000)}
+    for pattern in (byte_bpe.SPLIT_PATTERN, r"[^ ]| [^ ]*", byte_bpe.SPLIT_PATTERN.replace("]+", "]")):
+        together, apart = (byte_bpe.ChunkEncoder(ranks, pattern) for _ in range(2))
+        together.learn(texts)
+        assert [together[t] for t in texts] == [apart[t] for t in texts]
+    pieces = [t.encode() for t in texts]
+    ids, bounds = byte_bpe.PieceEncoder(ranks, highest)(pieces)
+    for piece, a, b in zip(pieces, bounds, bounds[1:]):
+        assert ids[a:b].tolist() == byte_bpe.encode_piece(piece, ranks, highest)
+
+
+def test_frequent_words_are_encoded_once(monkeypatch):
+    made, encode = [], byte_bpe.encode_piece
+    monkeypatch.setattr(byte_bpe, "encode_piece", lambda piece, *rest: made.append(piece) or encode(piece, *rest))
+    words = byte_bpe.ChunkEncoder(byte_bpe.read_ranks(ranks_path()), byte_bpe.SPLIT_PATTERN, most=2)
+    for word in ["often", "a", "often", "b", "often", "c", "often", "d", "often"]:
+        assert words[word][0]
+    assert made.count(b"often") == 1
+    assert len(words) + len(words.earlier) <= 4
