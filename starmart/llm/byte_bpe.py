@@ -30,7 +30,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starmart.llm.memo import Memo
+from starmart.llm.memo import Memo, lasting
 
 #: How the vocabulary's texts are cut into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -260,7 +260,8 @@ def _each_text(batches: Iterator[pa.RecordBatch], ranks_name: str, pattern: str)
         met: set[str] = set()
         for text in batch.column(1):
             met.update(CHUNKS.findall(text.as_py() or ""))
-        chunks.learn(met)
+        with lasting():
+            chunks.learn(met)
         for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
             text = text.as_py() or ""
             found = list(map(chunks.__getitem__, CHUNKS.findall(text)))

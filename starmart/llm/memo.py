@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import gc
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 
 class Memo(dict):
     """Results of ``make`` by text, made when first asked for; long texts are not kept.
@@ -34,3 +38,14 @@ class Memo(dict):
     def __missing__(self, text: str) -> object:
         made = self.earlier.get(text)
         return self.keep(text, self.make(text) if made is None else made)
+
+
+@contextmanager
+def lasting() -> Iterator[None]:
+    """Keep the objects made within out of garbage collection, which would look through them again and again."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.freeze()
+        gc.enable()
