@@ -14,6 +14,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,12 +25,14 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.llm.linking import saved
-from starmart.llm.memo import Memo
+from starmart.llm.memo import Memo, lasting
 from starmart.session import scratch_path
 
 SEQUENCE, BATCH = 2048, 256
 #: Runs of characters other than white space. The tokenizer drops white space, and none of its tokens crosses any.
 CHUNKS = re.compile(r"[^ \t\n\r]+")
+#: The same, with the stops and commas behind a plain word apart, for tokenizers that part them too. That leaves fewer to encode.
+WORDS_AND_STOPS = re.compile(r"(?<![^ \t\n\r])[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,]+(?![^ \t\n\r]))|[^ \t\n\r]+")
 
 FILES = "file string, first_doc long, ids long, documents long"
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()})
@@ -42,8 +45,10 @@ class ChunkEncoder(Memo):
         from tokenizers import Tokenizer
 
         super().__init__(most)
-        self.tokenizer, self.kind = Tokenizer.from_file(path), kind
+        self.tokenizer, self.kind, self.code = Tokenizer.from_file(path), kind, np.dtype(kind).char
         self.tokenizer.encode_special_tokens = True
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str("Wordéß.,") if self.tokenizer.pre_tokenizer else []
+        self.chunks = (WORDS_AND_STOPS if [span for _, span in parts] == [(0, 6), (6, 8)] else CHUNKS).findall
 
     def learn(self, chunks: set[str]) -> None:
         """Encode the runs that are new, many in one call."""
@@ -51,14 +56,14 @@ class ChunkEncoder(Memo):
         for first in range(0, len(new), 50_000):
             part = new[first:first + 50_000]
             for chunk, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.keep(chunk, np.array(made.ids, self.kind).tobytes())
+                self.keep(chunk, array(self.code, made.ids).tobytes())
 
     def make(self, chunk: str) -> bytes:
-        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, self.kind).tobytes()
+        return array(self.code, self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, as the library gives them without special tokens."""
-        return np.frombuffer(b"".join(map(self.__getitem__, CHUNKS.findall(text))), self.kind)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.chunks(text))), self.kind)
 
 
 @lru_cache(maxsize=2)
@@ -125,8 +130,9 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
         for batch in batches:
             met: set[str] = set()
             for text in batch.column(1):
-                met.update(CHUNKS.findall(text.as_py() or ""))
-            encoder.learn(met)
+                met.update(encoder.chunks(text.as_py() or ""))
+            with lasting():
+                encoder.learn(met)
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 if writer is None:
                     store, base = open_folder(folder)
