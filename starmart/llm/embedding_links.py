@@ -3,7 +3,7 @@
 Two small codebooks, one for each half of the vectors, form a grid of cells.
 Each vector is listed in its own cell, and looks for neighbours in the cells
 nearest to it: the multi-sequence traversal walks both sorted codebooks at once
-and stops when the cells so far hold the wanted share of neighbours. What the
+and stops where no further cell can hold a neighbour. What the
 cells hold is then compared exactly, as matrix products of bounded blocks, so a
 crowded cell becomes many small tasks.
 """
@@ -52,19 +52,10 @@ class MultiIndex:
     reach: float
 
     @classmethod
-    def fit(cls, vectors: np.ndarray, codes: int, cosine: float, recall: float) -> MultiIndex:
-        """Fit the codebooks, and set the reach so that cells within it hold ``recall`` of all neighbours."""
+    def fit(cls, vectors: np.ndarray, codes: int, cosine: float) -> MultiIndex:
+        """Fit the codebooks. Vectors of length 1 with this cosine lie 2 - 2 * cosine apart, squared, so no neighbour is beyond reach."""
         half = vectors.shape[1] // 2
-        index = cls((fit_codebook(vectors[:, :half], codes), fit_codebook(vectors[:, half:], codes)), 0.0)
-        rng = np.random.default_rng(5)
-        aside = rng.normal(size=vectors.shape)
-        aside = unit(aside - (aside * vectors).sum(1, keepdims=True) * vectors)
-        near = cosine * vectors + (1 - cosine**2) ** 0.5 * aside  # neighbours as far off as links may be
-        (x, y), cells = index.costs(vectors), index.cells(near)
-        rows = np.arange(len(vectors))
-        index.reach = float(np.quantile(x[rows, cells // len(index.codebooks[1])]
-                                        + y[rows, cells % len(index.codebooks[1])], recall)) + 1e-12
-        return index
+        return cls((fit_codebook(vectors[:, :half], codes), fit_codebook(vectors[:, half:], codes)), 2 - 2 * cosine + 1e-9)
 
     def costs(self, vectors: np.ndarray) -> list[np.ndarray]:
         """For both halves, the squared distance from each vector to the region of each code."""
@@ -146,7 +137,7 @@ def _compare(cosine: float):
     return run
 
 
-def embedding_groups(embeddings: DataFrame, cosine: float = 0.98, recall: float = 0.9999) -> DataFrame:
+def embedding_groups(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``cosine``.
 
     Takes vec_id (long), embedding (array of numbers) and label, and returns
@@ -174,7 +165,7 @@ def embedding_groups(embeddings: DataFrame, cosine: float = 0.98, recall: float
     sizes = sample.value_lengths().to_numpy()
     common = np.bincount(sizes).argmax()
     codes = int(np.clip(np.ceil(distinct.count() ** 0.25), 1, 256))
-    index = MultiIndex.fit(_matrix(sample.filter(pa.array(sizes == common))), codes, cosine, recall)
+    index = MultiIndex.fit(_matrix(sample.filter(pa.array(sizes == common))), codes, cosine)
 
     placed = distinct.select("id", "embedding").mapInArrow(_place(index), "id long, cell long, searched array<long>")
     placed = saved(distinct.join(placed, "id").withColumn("size", F.size("embedding")), "placed-vectors")

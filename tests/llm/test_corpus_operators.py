@@ -359,3 +359,12 @@ def test_frequent_words_are_encoded_once(monkeypatch):
         assert words[word][0]
     assert made.count(b"often") == 1
     assert len(words) + len(words.earlier) <= 4
+
+
+def test_links_of_vectors_that_vary_in_two_directions(spark):
+    rng = np.random.default_rng(2)
+    vectors = 1 + rng.normal(size=(1200, 2)) @ rng.normal(size=(2, 16))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98).sum(1) - 1
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    assert {r.vec_id: r.n_links for r in embedding_links.embedding_groups(rows).collect()} == dict(enumerate(near.tolist()))
