@@ -9,6 +9,7 @@ Mined rules are matched through an inverted index from tokens to rules.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import defaultdict
@@ -110,20 +111,39 @@ def mine_rules(labelled: DataFrame, support: float = MIN_SUPPORT, confidence: fl
 
     ``labelled`` has tokens and verdict; URLs without a verdict count as not
     blocked. Of the combinations with enough support and confidence, those that
-    hold a smaller one are dropped, as they add nothing. There are at most as
-    many as token sets that ``support`` of all URLs share.
+    hold a smaller one are dropped, as they add nothing. So a token that is a rule
+    by itself is mined no further. Of tokens that only ever occur together, the first
+    stands for all, so long paths that many URLs share don't multiply the combinations.
     """
-    baskets = labelled.select(F.when(F.col("verdict") == "block", F.array_append("tokens", BLOCKED))
-                              .otherwise(F.col("tokens")).alias("items")).where(F.size("items") > 0)
-    if baskets.isEmpty():
-        return []
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    found = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select("antecedent").collect()
-    least: list[set[str]] = []
-    for rule in sorted((set(r.antecedent) for r in found), key=lambda r: (len(r), sorted(r))):
-        if not any(smaller <= rule for smaller in least):
-            least.append(rule)
-    return [sorted(r) for r in least]
+    given = labelled.where(F.size("tokens") > 0).select(
+        "tokens", F.coalesce(F.col("verdict") == "block", F.lit(False)).alias("blocked"))
+    urls = given.count()
+    least = max(1, math.ceil(support * urls))
+    # Equal sums of basket hashes mean that tokens occur in the same URLs.
+    found = (given.select(F.explode("tokens").alias("token"), "blocked", F.xxhash64("tokens").cast("decimal(20,0)").alias("basket"))
+             .groupBy("token").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"), F.sum("basket").alias("baskets"))
+             .where(F.col("n_blocked") >= least).collect())
+    single = sorted(t.token for t in found if t.n_blocked / t.n >= confidence)
+    together = defaultdict(list)
+    for t in found:
+        if t.n_blocked / t.n < confidence:
+            together[t.n, t.baskets].append(t.token)
+    rest = sorted(map(min, together.values()))
+    if len(rest) < 2:
+        return [[t] for t in single]
+
+    own = F.array_intersect("tokens", F.array(*map(F.lit, rest)))
+    baskets = given.select(F.when(F.col("blocked"), F.array_append(own, BLOCKED)).otherwise(own).alias("items")).where(F.size("items") > 1)
+    n = baskets.count()
+    if n < least:
+        return [[t] for t in single]
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n, minConfidence=confidence).fit(baskets)
+    rules = model.associationRules.where((F.col("consequent") == F.array(F.lit(BLOCKED))) & (F.size("antecedent") > 1))
+    smallest: list[set[str]] = []
+    for rule in sorted((set(r.antecedent) for r in rules.select("antecedent").collect()), key=lambda r: (len(r), sorted(r))):
+        if not any(smaller <= rule for smaller in smallest):
+            smallest.append(rule)
+    return [[t] for t in single] + [sorted(r) for r in smallest]
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
