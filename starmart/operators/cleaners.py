@@ -30,6 +30,17 @@ PRODUCT_MEASURES = {
     "product_width_cm": "width_cm",
 }
 
+#: What identifies a row of each clean table.
+KEYS = {
+    "customers": ["customer_id"],
+    "products": ["product_id"],
+    "sellers": ["seller_id"],
+    "orders": ["order_id"],
+    "order_items": ["order_id", "order_item_id"],
+    "order_payments": ["order_id", "payment_sequential"],
+    "order_reviews": ["order_id"],
+}
+
 
 def _is_null(col: str):
     return F.col(col).isNull().cast("int")

@@ -3,13 +3,19 @@ primitives applied to the delivered feeds. Each takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import cleaning
 from starmart.operators.cleaners import ORDER_TIMES, PRODUCT_MEASURES
 from starmart.operators.dedup import distinct_records, keep_first, keep_last
+from starmart.operators.quarantine import rejected_records
 from starmart.plans.warehouse import build_warehouse
+from starmart.session import scratch_path
+from starmart.sources.feeds import feed_path, feed_schema
+from starmart.sources.store import TableStore
 
 CLEAN_ORDER = ["customers", "products", "sellers", "orders", "order_items",
                "order_payments", "order_reviews"]
@@ -62,6 +68,25 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.with_total(reports(spark, data_dir))
 
 
+def quarantine(spark: SparkSession, data_dir: str, tables: TableStore) -> None:
+    """Store every record that cleaning discards, as delivered, in ``quarantine/<table>``."""
+    wh = build_warehouse(spark, data_dir)
+    written = {}
+    for table in CLEAN_ORDER:
+        rejected = rejected_records(wh.cleaned[table])
+        delivered = keep_first(spark.read.schema(feed_schema(table)).parquet(feed_path(data_dir, table)), ["ingest_seq"], ["received_at"])
+        written[f"quarantine/{table}"] = tables.write(f"quarantine/{table}", rejected.join(delivered, "ingest_seq"))
+    tables.publish(written)
+
+
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the records that cleaning discards, and list them with the reason."""
+    tables = TableStore(spark, scratch_path(spark, "quarantine"))
+    quarantine(spark, data_dir, tables)
+    return reduce(DataFrame.unionByName, (tables.read(f"quarantine/{t}").select(
+        "table", "ingest_seq", "reason", "copies", "key_lost") for t in CLEAN_ORDER))
+
+
 # ---- primitives on the delivered feeds -----------------------------------
 
 def _feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

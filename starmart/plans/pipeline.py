@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 from starmart.functions.parse import parse_timestamp
 from starmart.operators import incremental as inc
 from starmart.operators import merge, model, quality
+from starmart.operators.analytics import is_live, money_sum, revenue
 from starmart.operators.cleaners import clean_all
+from starmart.operators.dedup import keep_first
 from starmart.operators.model import FACT_COLUMNS, Star
 from starmart.plans.quality import FACT_ROW_CEILING, all_checks
+from starmart.session import saved_table
 from starmart.sources import store
 from starmart.sources.csv import read_csv_feed
 from starmart.sources.feeds import FEED_COLUMNS, read_feed
@@ -166,6 +169,40 @@ class Warehouse:
         return spark.createDataFrame([(t, counts[t]) for t in FEED_COLUMNS],
                                      "table_name string, rows_loaded bigint")
 
+    def run_extracts(self, deliveries: list[tuple[str, datetime]], file_format: str = "parquet") -> DataFrame:
+        """Extract successive deliveries, each a folder and its run time.
+
+        Every run continues from the marks that the one before left. Returns per run
+        (from 1) and table the rows it loaded, and those staged after it.
+        """
+        rows = []
+        for run, (data_dir, run_at) in enumerate(deliveries, 1):
+            loaded = self.run_extract(data_dir, run_at, file_format).collect()
+            rows += [(run, r.table_name, r.rows_loaded, self.staged(r.table_name).count()) for r in loaded]
+        return self.spark.createDataFrame(rows, "run int, table_name string, rows_loaded bigint, rows_staged bigint")
+
+    def stage_records(self, records: dict[str, DataFrame], run_at: datetime) -> None:
+        """Add records to the incremental staging tables; all become visible together."""
+        run_key = f"{run_at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+        parts = {f"raw/{feed}": self.tables.write_parts(
+            f"raw/{feed}", df.withColumn("_loaded_at", _ts_lit(run_at)).withColumn("_run", F.lit(run_key)), "_run")
+            for feed, df in records.items()}
+        self.tables.publish({name: self.tables.merged_parts(name, new) for name, new in parts.items() if new})
+
+    def backfill(self, delivered: dict[str, DataFrame], run_at: datetime) -> None:
+        """Stage what the increments lost, once per record.
+
+        That is every order record with a readable purchase time, and every line and
+        payment of a staged order. Running it again stages nothing.
+        """
+        def lost(feed: str) -> DataFrame:
+            return keep_first(delivered[feed], ["ingest_seq"], ["received_at"]).join(
+                self.staged(feed).select("ingest_seq"), "ingest_seq", "left_anti")
+
+        orders = saved_table(lost("orders").where(parse_timestamp("order_purchase_timestamp").isNotNull()), "lost-orders")
+        known = self.staged("orders").select("order_id").union(orders.select("order_id"))
+        self.stage_records({"orders": orders} | {f: lost(f).join(known, "order_id", "left_semi") for f in CHILD_FEEDS}, run_at)
+
     # ---- clean -------------------------------------------------------------
 
     def run_clean(self, publish: bool = True) -> tuple[DataFrame, dict[str, str]]:
@@ -514,6 +551,42 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.select(*keys, "customer_id", "product_id", "seller_id", *(c for c in FACT_COLUMNS if c not in keys))
 
 
+def backfill_lost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair what the daily increments lost; per month, live lines and revenue before and after.
+
+    The warehouse starts with the records that the daily runs loaded and the fact made
+    of them. The lost records are then staged and the changed months of the fact refreshed.
+    """
+    from starmart.plans.ingest import Replay
+    from starmart.sources.feeds import read_feeds
+    feeds, run_at = read_feeds(spark, data_dir), _run_time(spark, data_dir)
+    replay, wh = Replay(feeds), _fresh(spark, "backfill_lost_rows")
+    loaded = {"orders": replay.loaded_orders()} | {f: replay.child_loads(f) for f in CHILD_FEEDS}
+    wh.stage_records({f: keep_first(feeds[f], ["ingest_seq"], ["received_at"]).join(
+        df.select("ingest_seq"), "ingest_seq", "left_semi") for f, df in loaded.items()}, run_at)
+
+    def fact() -> DataFrame:
+        return _fact_from(feeds | {f: wh.staged(f).drop("_loaded_at") for f in loaded}, spark)
+
+    def live(side: str) -> DataFrame:
+        stored = wh.tables.read("fact_orders") if wh.tables.has("fact_orders") else fact().where("false")
+        return stored.where(is_live()).groupBy("order_month").agg(
+            F.count("*").alias(f"lines_{side}"), money_sum(revenue()).alias(f"revenue_{side}"))
+
+    wh.tables.publish({"fact_orders": _write_fact(wh, fact())})
+    before = live("before")
+    wh.backfill(feeds, run_at)
+    if wh.tables.has("fact_orders"):
+        wh.refresh_fact_months(fact())
+    else:
+        wh.tables.publish({"fact_orders": _write_fact(wh, fact())})
+    zero = F.lit(0).cast("decimal(18,2)")
+    return before.join(live("after"), "order_month", "full").select(
+        F.col("order_month").cast("int").alias("order_month"),
+        *(F.coalesce(f"lines_{side}", F.lit(0)).cast("long").alias(f"lines_{side}") for side in ("before", "after")),
+        *(F.coalesce(f"revenue_{side}", zero).alias(f"revenue_{side}") for side in ("before", "after")))
+
+
 def _write_fact(wh: Warehouse, fact: DataFrame) -> dict[str, str]:
     path = wh.tables.write("fact_orders", fact.hint("rebalance", "order_month"), partition_by="order_month")
     return {d.split("=", 1)[1]: f"{path}/{d}" for d in wh.tables.fs.list_dirs(path)

@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the reports return."""
 
-from starmart.plans.duckdb_sql import WAREHOUSE_CTES, _ratio, _strip, _ts, _with
+from starmart.plans.duckdb_sql import _REPLAY_CTES, FIRST, WAREHOUSE_CTES, _int, _money, _ratio, _strip, _ts, _with
 
 _PERSONS = WAREHOUSE_CTES + """,
 lines AS (SELECT cc.customer_unique_id, fact.* FROM fact JOIN c_customers cc ON cc.customer_id = fact.cust_id)"""
@@ -83,3 +83,56 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS fu
        CAST(year(d) AS INTEGER) AS year, dayname(d) AS day_of_week, isodow(d) > 5 AS is_weekend
 FROM (SELECT unnest(generate_series(date_trunc('year', min(x)), date_trunc('year', max(x)) + INTERVAL 1 YEAR - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS d
       FROM (SELECT unnest([order_purchase_timestamp, order_delivered_customer_date, order_estimated_delivery_date]) AS x FROM c_orders))""")
+
+BOUGHT_TOGETHER_SQL = _PERSONS + """,
+bought AS (SELECT DISTINCT customer_unique_id AS person, i.product_id
+           FROM lines JOIN c_order_items i USING (order_id, order_item_id) WHERE order_status NOT IN ('canceled', 'unavailable')),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY 1)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS buyers_both, any_value(x.n) AS buyers_a, any_value(y.n) AS buyers_b,
+       (SELECT count(DISTINCT person) FROM bought) * count(*) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM bought a JOIN bought b ON a.person = b.person AND a.product_id < b.product_id
+JOIN buyers x ON x.product_id = a.product_id JOIN buyers y ON y.product_id = b.product_id GROUP BY 1, 2"""
+
+REVIEW_WORDS_SQL = _with(f"""
+SELECT word, count(*) AS reviews, {_ratio('sum(review_score)', 'count(*)', 2)} AS avg_review_score
+FROM (SELECT review_score, unnest(list_distinct(regexp_extract_all(
+        lower(nfc_normalize(concat_ws(chr(10), review_comment_title, review_comment_message))), '\\p{{L}}[\\p{{L}}\\p{{M}}]*'))) AS word
+      FROM c_order_reviews) GROUP BY 1""")
+
+_KEYS = {"customers": "customer_id", "products": "product_id", "sellers": "seller_id", "orders": "order_id",
+         "order_items": "order_id, order_item_id", "order_payments": "order_id, payment_sequential", "order_reviews": "order_id"}
+_BAD = {"orders": f"{_ts('order_purchase_timestamp')} IS NULL", "order_items": f"{_money('price')} IS NULL",
+        "order_reviews": f"{_int('review_score')} IS NULL"}
+
+
+def _rejected(table: str, keys: str) -> str:
+    order = "received_at DESC, ingest_seq DESC" if table == "order_reviews" else "received_at, ingest_seq"
+    return f"""
+SELECT '{table}' AS "table", ingest_seq, CASE WHEN place > 1 THEN 'duplicate' ELSE 'dropped' END AS reason, count(*) AS copies,
+       any_value(lost) AS key_lost
+FROM (SELECT *, first_value({_BAD.get(table, 'false')}) OVER w AS lost, row_number() OVER w AS place FROM f_{table}
+      WINDOW w AS (PARTITION BY {keys} ORDER BY {order})) WHERE place > 1 OR lost GROUP BY 1, 2, 3"""
+
+
+QUARANTINED_RECORDS_SQL = _with(" UNION ALL ".join(_rejected(t, k) for t, k in _KEYS.items()))
+
+_LIVE_LINES = """
+  SELECT year(o.ts) * 100 + month(o.ts) AS order_month, i.price + i.freight AS revenue
+  FROM (SELECT * FROM o_parsed WHERE {orders} {first_order}) o
+  JOIN (SELECT order_id, {money} AS price, coalesce({freight}, 0) AS freight FROM f_order_items WHERE {items} {first_line}) i USING (order_id)
+  WHERE o.ts IS NOT NULL AND i.price IS NOT NULL AND lower({status}) NOT IN ('canceled', 'unavailable')"""
+
+
+def _live_lines(orders: str, items: str) -> str:
+    return _LIVE_LINES.format(orders=orders, items=items, first_order=FIRST.format(k="order_id"), first_line=FIRST.format(
+        k="order_id, order_item_id"), money=_money("price"), freight=_money("freight_value"), status=_strip("order_status"))
+
+
+BACKFILL_LOST_ROWS_SQL = _REPLAY_CTES + f""",
+early AS ({_live_lines("ingest_seq IN (SELECT ingest_seq FROM o_replayed WHERE loaded)",
+                       "ingest_seq IN (SELECT ingest_seq FROM child_loads WHERE feed = 'order_items')")}),
+whole AS ({_live_lines("ts IS NOT NULL", "order_id IN (SELECT order_id FROM o_parsed WHERE ts IS NOT NULL)")})
+SELECT CAST(order_month AS INTEGER) AS order_month, count(*) FILTER (WHERE side = 1) AS lines_before, count(*) FILTER (WHERE side = 2) AS lines_after,
+       CAST(coalesce(sum(revenue) FILTER (WHERE side = 1), 0) AS DECIMAL(18,2)) AS revenue_before,
+       CAST(coalesce(sum(revenue) FILTER (WHERE side = 2), 0) AS DECIMAL(18,2)) AS revenue_after
+FROM (SELECT 1 AS side, * FROM early UNION ALL SELECT 2, * FROM whole) GROUP BY 1"""

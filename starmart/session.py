@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library wants. Adaptive execution re-plans
 # joins at run time (broadcast when a side turns out small, split skewed
@@ -77,3 +77,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint folder for one job run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/starmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved_table(df: DataFrame, name: str) -> DataFrame:
+    """The table, written to a scratch folder and read back, so that several uses compute it once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oracle import compare
 from starmart.operators import logistics, persons
-from starmart.plans import reports, reports_sql
+from starmart.plans import cleaning, pipeline, reports, reports_sql
 from starmart.plans.warehouse import build_warehouse
 
 JOBS = {
@@ -18,6 +18,10 @@ JOBS = {
     "freight_by_distance": reports.freight_by_distance,
     "late_delivery_causes": reports.late_delivery_causes,
     "dim_date": reports.dim_date,
+    "bought_together": reports.bought_together,
+    "review_words": reports.review_words,
+    "quarantined_records": cleaning.quarantined_records,
+    "backfill_lost_rows": pipeline.backfill_lost_rows,
 }
 
 
