@@ -314,14 +314,14 @@ class Warehouse:
         return (self.spark.createDataFrame(sorted(sizes.items()), "table_name string, rows bigint"),
                 {"tables": written, "lineage": lineage})
 
-    def _read_version(self, value: str | dict) -> DataFrame:
+    def read_version(self, value: str | dict) -> DataFrame:
         if isinstance(value, str):
             return self.spark.read.parquet(value)
         base = next(iter(value.values())).rsplit("/", 2)[0]
         return self.spark.read.option("basePath", base).parquet(*value.values()).drop("version")
 
     def _sizes(self, written: dict) -> dict[str, int]:
-        return {name: self._read_version(v).count() for name, v in written.items()}
+        return {name: self.read_version(v).count() for name, v in written.items()}
 
     def lineage_rows(self, sizes: dict[str, int], clean_versions: dict[str, str] | None,
                      run_at: datetime) -> DataFrame:
@@ -357,7 +357,7 @@ class Warehouse:
         _, clean_versions = self.run_clean(publish=False)
         _, loaded = self.run_load(as_of, clean_versions, publish=False, run_at=run_at)
         written = loaded["tables"]
-        report = self._gate({name: self._read_version(v) for name, v in written.items()}, max_rows)
+        report = self._gate({name: self.read_version(v) for name, v in written.items()}, max_rows)
         publish = dict(written)
         publish.update(clean_versions)
         publish["lineage"] = self._append("lineage", loaded["lineage"])
@@ -420,32 +420,28 @@ class Warehouse:
         return touched
 
 
-    def replace_orders(self, lines: DataFrame, orders: DataFrame) -> list[int]:
+    def replace_orders(self, lines: DataFrame, orders: DataFrame) -> tuple[list[int], dict[str, str]]:
         """Replace the fact lines of ``orders`` with ``lines``, month by month.
 
         Months holding an old or new line of those orders are rewritten from
         the merged table; such months left without lines are retired, and
-        every other month keeps its files. Returns the touched months.
+        every other month keeps its files. Returns the touched months, and the
+        folders of all months for the caller to publish.
         """
         lines = lines.select(*FACT_COLUMNS)
         if not self.tables.has("fact_orders"):
             parts = self._write_months(lines)
-            self.tables.publish({"fact_orders": parts})
-            return sorted(int(m) for m in parts)
+            return sorted(int(m) for m in parts), parts
+        parts = dict(self.tables.published()["fact_orders"])
         stored = self.tables.read("fact_orders").select(*FACT_COLUMNS)
         old = stored.join(orders, "order_id", "left_semi")
         touched = sorted(r["order_month"] for r in old.select("order_month").unionByName(
             lines.select("order_month")).distinct().collect() if r["order_month"] is not None)
-        if not touched:
-            return []
-        merged = stored.join(orders, "order_id", "left_anti").unionByName(lines)
-        new_parts = self._write_months(merged.filter(F.col("order_month").isin(touched)))
-        parts = dict(self.tables.published()["fact_orders"])
-        for m in touched:
-            parts.pop(str(m), None)
-        parts.update(new_parts)
-        self.tables.publish({"fact_orders": parts})
-        return touched
+        if touched:
+            merged = stored.join(orders, "order_id", "left_anti").unionByName(lines)
+            written = self._write_months(merged.filter(F.col("order_month").isin(touched)))
+            parts = {m: path for m, path in parts.items() if int(m) not in touched} | written
+        return touched, parts
 
     def _write_months(self, fact: DataFrame) -> dict[str, str]:
         path = self.tables.write("fact_orders", fact.hint("rebalance", "order_month"), partition_by="order_month")
