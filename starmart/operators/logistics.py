@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starmart.functions.numeric import round_ratio
 from starmart.functions.parse import parse_timestamp
 from starmart.functions.text import strip
-from starmart.operators.model import delivery_metrics
+from starmart.operators.model import delivery_columns, delivery_metrics
+from starmart.session import saved_table
 
 EARTH_RADIUS_KM = 6371
 BAND_KM = 500
@@ -91,8 +92,9 @@ def late_delivery_causes(orders: DataFrame, items: DataFrame, sellers: DataFrame
 RISK_FEATURES = ["promised_days", "no_promise", "sooner", "lines", "sellers", "price", "freight", "no_lines", "other_state"]
 
 
-def purchase_features(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
-    """One row per order: order_id and ``RISK_FEATURES``, none of them NULL."""
+def purchase_features(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame,
+                      also: dict[str, Column] | None = None) -> DataFrame:
+    """One row per order: order_id, ``RISK_FEATURES``, none of them NULL, and ``also``, values of the order by name."""
     # A seller's many lines are spread by order before each seller's state is looked up.
     own = (items.join(sellers.select("seller_id", "seller_state"), "seller_id", "left").groupBy("order_id")
            .agg(F.count("*").alias("lines"), F.count_distinct("seller_id").alias("sellers"), F.sum("price").alias("price"),
@@ -104,7 +106,8 @@ def purchase_features(orders: DataFrame, items: DataFrame, customers: DataFrame,
     return rows.select(
         "order_id", F.coalesce(near, F.lit(25.0)).alias("promised_days"), promised.isNull().cast("double").alias("no_promise"),
         F.coalesce(F.exp(-near / 10), F.lit(0.1)).alias("sooner"), *amounts, F.col("lines").isNull().cast("double").alias("no_lines"),
-        F.coalesce((F.col("seller_state") != F.col("customer_state")).cast("double"), F.lit(0.5)).alias("other_state"))
+        F.coalesce((F.col("seller_state") != F.col("customer_state")).cast("double"), F.lit(0.5)).alias("other_state"),
+        *(value.alias(name) for name, value in (also or {}).items()))
 
 
 def late_delivery_risk(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, since: date) -> DataFrame:
@@ -114,11 +117,13 @@ def late_delivery_risk(orders: DataFrame, items: DataFrame, customers: DataFrame
     were all late, or none was, every order has that probability; without any it is 0.5.
     """
     start = F.lit(since).cast("timestamp_ntz")
-    rows = purchase_features(orders, items, customers, sellers).join(delivery_metrics(orders).select("order_id", "is_late"), "order_id").join(
-        orders.select("order_id", "order_purchase_timestamp", "order_delivered_customer_date"), "order_id")
-    past = rows.where((F.col("order_purchase_timestamp") < start) & (F.col("order_delivered_customer_date") < start)).where(
-        "is_late is not null").withColumn("label", F.col("is_late").cast("double"))
-    new = rows.where(F.col("order_purchase_timestamp") >= start)
+    bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    late = delivery_columns(bought, delivered, F.col("order_estimated_delivery_date"))["is_late"]
+    # Learning reads the rows several times, so they are computed once.
+    rows = saved_table(purchase_features(orders, items, customers, sellers, {
+        "is_late": late, "is_new": bought >= start, "is_past": (bought < start) & (delivered < start)}), "order-features")
+    past = rows.where("is_past and is_late is not null").withColumn("label", F.col("is_late").cast("double"))
+    new = rows.where("is_new")
     known, late = past.agg(F.count("*"), F.count_if("is_late")).first()
     if late in (0, known):
         return new.select("order_id", F.lit(late / known if known else 0.5).alias("late_probability"), "is_late")

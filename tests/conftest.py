@@ -32,3 +32,15 @@ def feed_frame(spark, feed, rows):
     from starmart.sources.feeds import feed_schema, with_missing_as_null, FEED_COLUMNS
     df = spark.createDataFrame(rows, feed_schema(feed))
     return with_missing_as_null(df, FEED_COLUMNS[feed])
+
+
+def counted(spark, df):
+    """The table, and an accumulator of the rows of it that were computed."""
+    rows = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), rows

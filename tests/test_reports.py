@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import counted
 from oracle import compare
 from starmart.operators import logistics, persons
 from starmart.plans import cleaning, pipeline, reports, reports_sql
@@ -53,3 +54,10 @@ def test_late_risk_ranks_orders_by_what_is_known_at_purchase(spark, data_root):
     changed = orders.withColumns({c: F.when(F.col("order_purchase_timestamp") < since, F.col(c)) for c in later})
     again = logistics.late_delivery_risk(changed, *rest, since=reports.RISK_SINCE).collect()
     assert {r.order_id: round(r.late_probability, 9) for r in again} == {k: round(r.late_probability, 9) for k, r in found.items()}
+
+
+def test_late_risk_computes_its_orders_once(spark, small_dir):
+    wh = build_warehouse(spark, small_dir)
+    orders, computed = counted(spark, wh.clean("orders"))
+    logistics.late_delivery_risk(orders, *(wh.clean(t) for t in ("order_items", "customers", "sellers")), since=reports.RISK_SINCE).collect()
+    assert computed.value == wh.clean("orders").count() > 0
