@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import counted
 from starmart.operators import analytics
 from starmart.operators.model import FACT_COLUMNS
 from starmart.operators.quality import QualityGateFailed
 from starmart.plans import cleaning, pipeline, quality, warehouse
+from starmart.session import saved_table, scratch_path
 from starmart.sources import store
 from starmart.sources.feeds import FEED_FILES
 
@@ -69,6 +71,17 @@ def test_refresh_rewrites_only_changed_months(spark, small_dir):
     assert wh.tables.read("fact_orders").exceptAll(changed.select(*wh.tables.read("fact_orders").columns)).count() == 0
 
 
+def test_refresh_computes_new_lines_once(spark, small_dir):
+    wh = pipeline.Warehouse(spark, scratch_path(spark, "refresh"))
+    fact = saved_table(warehouse.build_warehouse(spark, small_dir).star.fact.select(*FACT_COLUMNS), "lines")
+    wh.tables.publish({"fact_orders": pipeline._write_fact(wh, fact)})
+    changed, computed = counted(spark, fact.withColumn("installments", F.col("installments") + 1))
+    assert wh.refresh_fact_months(changed)
+    assert wh.tables.read("fact_orders").select(*FACT_COLUMNS).exceptAll(
+        fact.withColumn("installments", F.col("installments") + 1)).isEmpty()
+    assert computed.value == fact.count()
+
+
 def test_staging_a_batch_twice_adds_nothing(spark, small_dir):
     tables = store.TableStore(spark, tempfile.mkdtemp(prefix="starmart-stage-"))
     orders = warehouse.build_warehouse(spark, small_dir).feeds["orders"]
