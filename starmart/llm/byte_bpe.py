@@ -190,10 +190,11 @@ class PieceEncoder:
 
 
 class ChunkEncoder(Memo):
-    """Ids by chunk of text: in decimal with spaces between, and packed."""
+    """Ids by chunk of text: in decimal with spaces between, and packed; or only packed if not ``spelled``."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str, most: int = 500_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str, most: int = 500_000, spelled: bool = True) -> None:
         super().__init__(most)
+        self.spelled = spelled
         self.ranks, self.highest = ranks, max(ranks.values())
         self.many, self.split = PieceEncoder(ranks, self.highest), regex.compile(pattern).findall
         self.decimal = [str(k) for k in range(self.highest + 1)]
@@ -213,14 +214,16 @@ class ChunkEncoder(Memo):
         sizes = np.where(breaks, 0, np.diff(bounds)[places])
         ends = np.cumsum(sizes)
         ids = ids[np.repeat(bounds[places] - ends + sizes, sizes) + np.arange(ends[-1])]
-        packed, decimal = ids.tobytes(), [self.decimal[i] for i in ids.tolist()]
+        packed, decimal = ids.tobytes(), [self.decimal[i] for i in ids.tolist()] if self.spelled else []
         borders = [0, *ends[breaks].tolist(), len(ids)]
         for chunk, a, b in zip(new, borders[:-1], borders[1:], strict=True):
-            self.keep(chunk, (" ".join(decimal[a:b]), packed[4 * a:4 * b]))
+            own = packed[4 * a:4 * b]
+            self.keep(chunk, (" ".join(decimal[a:b]), own) if self.spelled else own)
 
-    def make(self, chunk: str) -> tuple[str, bytes]:
+    def make(self, chunk: str) -> tuple[str, bytes] | bytes:
         ids = [i for piece in self.split(chunk) for i in encode_piece(piece.encode("utf-8"), self.ranks, self.highest)]
-        return " ".join([self.decimal[i] for i in ids]), array("I", ids).tobytes()
+        packed = array("I", ids).tobytes()
+        return (" ".join([self.decimal[i] for i in ids]), packed) if self.spelled else packed
 
 
 class Decoder:
@@ -241,10 +244,10 @@ class Decoder:
 
 
 @lru_cache(maxsize=2)
-def _coder(ranks_path: str, pattern: str) -> tuple[ChunkEncoder, Decoder]:
+def _coder(ranks_path: str, pattern: str, spelled: bool) -> tuple[ChunkEncoder, Decoder]:
     """The encoder and decoder. A worker keeps them for its next tasks."""
     ranks = read_ranks(ranks_path)
-    return ChunkEncoder(ranks, pattern), Decoder(ranks)
+    return ChunkEncoder(ranks, pattern, spelled=spelled), Decoder(ranks)
 
 
 def _shared_file(spark: SparkSession, path: str) -> str:
@@ -253,9 +256,9 @@ def _shared_file(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def _each_text(batches: Iterator[pa.RecordBatch], ranks_name: str, pattern: str) -> Iterator[tuple]:
-    """(doc_id, text, packed ids, decimal ids by chunk, decoded bytes) of each row of doc_id and text."""
-    chunks, decode = _coder(SparkFiles.get(ranks_name), pattern)
+def _each_text(batches: Iterator[pa.RecordBatch], ranks_name: str, pattern: str, spelled: bool) -> Iterator[tuple]:
+    """(doc_id, text, packed ids, decimal ids by chunk if ``spelled``, decoded bytes) of each row of doc_id and text."""
+    chunks, decode = _coder(SparkFiles.get(ranks_name), pattern, spelled)
     for batch in batches:
         met: set[str] = set()
         for text in batch.column(1):
@@ -265,8 +268,8 @@ def _each_text(batches: Iterator[pa.RecordBatch], ranks_name: str, pattern: str)
         for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
             text = text.as_py() or ""
             found = list(map(chunks.__getitem__, CHUNKS.findall(text)))
-            packed = np.frombuffer(b"".join([b for _, b in found]), np.uint32)
-            yield doc_id.as_py(), text, packed, [a for a, _ in found], decode(packed)
+            packed = np.frombuffer(b"".join([b for _, b in found] if spelled else found), np.uint32)
+            yield doc_id.as_py(), text, packed, [a for a, _ in found] if spelled else [], decode(packed)
 
 
 def _in_batches(rows: Iterator[tuple], schema: pa.Schema, size_at: int) -> Iterator[pa.RecordBatch]:
@@ -295,7 +298,7 @@ def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PAT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _in_batches(((doc_id, len(packed), packed.view(np.int32), decoded == text.encode("utf-8"))
-                                for doc_id, text, packed, _, decoded in _each_text(batches, name, pattern)), schema, 1)
+                                for doc_id, text, packed, _, decoded in _each_text(batches, name, pattern, False)), schema, 1)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_tokens long, ids array<int>, intact boolean")
@@ -309,7 +312,7 @@ def text_digests(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PAT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _in_batches(((doc_id, len(packed), sha256(" ".join(ids).encode()).hexdigest(), sha256(decoded).hexdigest())
-                                for doc_id, _, packed, ids, decoded in _each_text(batches, name, pattern)), schema, 1)
+                                for doc_id, _, packed, ids, decoded in _each_text(batches, name, pattern, True)), schema, 1)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

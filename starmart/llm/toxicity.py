@@ -230,28 +230,47 @@ def text_score(text: bytes, hits: Iterable[tuple[int, int, float]]) -> float:
     return 1 - clean
 
 
+class KnownWords:
+    """Weights of words by hash, in sorted arrays: 16 bytes a word."""
+
+    MOST = 1_000_000
+
+    def __init__(self) -> None:
+        self.hashes, self.weights = np.zeros(0, np.uint64), np.zeros(0)
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each hash, and whether it is known."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes)), np.zeros(len(hashes), bool)
+        at = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
+        known = self.hashes[at] == hashes
+        return np.where(known, self.weights[at], 0.0), known
+
+    def add(self, hashes: np.ndarray, weights: np.ndarray) -> None:
+        """Keep new hashes, given in order. Beyond ``MOST`` words, the earlier ones are forgotten."""
+        if len(self.hashes) > self.MOST:
+            self.__init__()
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.weights = np.insert(self.hashes, at, hashes), np.insert(self.weights, at, weights)
+
+
 @lru_cache(maxsize=2)
-def _matcher(terms: tuple[Term, ...]) -> tuple[Lexicon, dict[int, float]]:
-    """The lexicon, and the weights by hash of the words met so far. A worker keeps both for its next tasks."""
-    return Lexicon(terms), {}
+def _matcher(terms: tuple[Term, ...]) -> tuple[Lexicon, KnownWords]:
+    """The lexicon, and the words met so far. A worker keeps both for its next tasks."""
+    return Lexicon(terms), KnownWords()
 
 
-def _score_column(column: pa.Array, lexicon: Lexicon, known: dict[int, float]) -> np.ndarray:
-    """Scores of a column of texts. ``known`` has the weights of the words met before."""
+def _score_column(column: pa.Array, lexicon: Lexicon, known: KnownWords) -> np.ndarray:
+    """Scores of a column of texts. ``known`` has the words met before."""
     parts = [np.zeros(0)]
     for _, data, offsets in text_slices(column):
         found, raw = words(data, offsets, SEPARATORS), data.tobytes()
         distinct, where, which = np.unique(found.hashes, return_index=True, return_inverse=True)
-        if len(known) > 1_000_000:  # bounds a worker's memory
-            known.clear()
-        weights = np.zeros(len(distinct))
-        for k, h in enumerate(distinct.tolist()):
-            weight = known.get(h)
-            if weight is None:
-                word = raw[found.starts[where[k]]:found.ends[where[k]]].decode("utf-8", "replace")
-                weight = known[h] = lexicon.weight(word.lower())
-            if weight:
-                weights[k] = weight
+        weights, met = known.look_up(distinct)
+        new = np.flatnonzero(~met)
+        for k, start, end in zip(new.tolist(), found.starts[where[new]].tolist(), found.ends[where[new]].tolist(), strict=True):
+            weights[k] = lexicon.weight(raw[start:end].decode("utf-8", "replace").lower())
+        known.add(distinct[new], weights[new])
         hits = np.flatnonzero(weights[which])
         scores, rows = np.zeros(len(offsets) - 1), np.searchsorted(found.bounds, hits, "right") - 1
         for row in np.unique(rows):

@@ -221,6 +221,18 @@ def test_quoted_terms_count_less():
     assert toxicity.text_score(text, [(at, at + 8, 0.9)]) < 0.5 < toxicity.text_score(b"you zonkhead", [(4, 12, 0.9)])
 
 
+def test_known_words_take_few_bytes(monkeypatch):
+    known, hashes = toxicity.KnownWords(), np.arange(0, 3000, 3, dtype=np.uint64)
+    for part in (hashes[::2], hashes[1::2]):
+        known.add(part, part / 3000)
+    weights, met = known.look_up(np.arange(3001, dtype=np.uint64))
+    assert np.flatnonzero(met).tolist() == hashes.tolist() and np.array_equal(weights[met], hashes / 3000)
+    assert known.hashes.nbytes + known.weights.nbytes == 16 * len(hashes)
+    monkeypatch.setattr(known, "MOST", 999)
+    known.add(hashes[:5] + np.uint64(1), np.ones(5))
+    assert known.look_up(hashes[:1] + np.uint64(1))[1].all() and not known.look_up(hashes)[1].any()
+
+
 def test_toxicity_of_held_out_texts(spark, small_dir, odd):
     medium = os.path.join(os.path.dirname(small_dir), "sf0.01")
     labels = spark.read.parquet(os.path.join(medium, "labels.parquet")).where("toxic is not null")
@@ -354,7 +366,9 @@ def test_new_words_are_encoded_together_as_apart():
 def test_frequent_words_are_encoded_once(monkeypatch):
     made, encode = [], byte_bpe.encode_piece
     monkeypatch.setattr(byte_bpe, "encode_piece", lambda piece, *rest: made.append(piece) or encode(piece, *rest))
+    packed = byte_bpe.ChunkEncoder(byte_bpe.read_ranks(ranks_path()), byte_bpe.SPLIT_PATTERN, spelled=False)
     words = byte_bpe.ChunkEncoder(byte_bpe.read_ranks(ranks_path()), byte_bpe.SPLIT_PATTERN, most=2)
+    assert packed["word"] == words["word"][1]
     for word in ["often", "a", "often", "b", "often", "c", "often", "d", "often"]:
         assert words[word][0]
     assert made.count(b"often") == 1
