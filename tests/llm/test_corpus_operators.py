@@ -138,6 +138,18 @@ def test_near_lines_equal_brute_force(spark):
     assert got == {k + 1 for k, r in enumerate(root) if k == r}
 
 
+def test_lines_of_unlike_length_are_not_compared_again():
+    rng = np.random.default_rng(8)
+    sizes = np.repeat((6 * 1.3 ** np.arange(20)).astype(np.int64), 20)  # of 400 lines that share a word
+    lines = np.column_stack([np.zeros(400, np.int64), np.arange(400), sizes, rng.integers(0, 2**63, (400, 2))])
+    short = lines[sizes < 60]  # parities tell longer ones apart too seldom
+    long = np.vstack([short + [k, 1000 * k, 0, 0, 0] for k in range(3)])
+    a, b, third = line_dedup.meetings(long, 0.8, False)
+    assert len(a) == len(b) == len(third) == 0
+    twins = np.vstack([short[:1], short[:1], short[:1]])
+    assert [x.tolist() for x in line_dedup.meetings(twins, 0.8, False)] == [[0, 0], [1, 2], [1, 2]]
+
+
 def test_repeated_lines_of_odd_rows(spark, odd):
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(odd).collect()}
     assert got == {r.doc_id: r.text for r in odd.where("doc_id <> 5").collect()}
