@@ -245,9 +245,12 @@ class Decoder:
 
 @lru_cache(maxsize=2)
 def _coder(ranks_path: str, pattern: str, spelled: bool) -> tuple[ChunkEncoder, Decoder]:
-    """The encoder and decoder. A worker keeps them for its next tasks."""
+    """The encoder and decoder. A worker keeps them for its next tasks.
+
+    Ids alone are mostly wanted as one step of several, whose memory workers keep as well, so fewer words stay.
+    """
     ranks = read_ranks(ranks_path)
-    return ChunkEncoder(ranks, pattern, spelled=spelled), Decoder(ranks)
+    return ChunkEncoder(ranks, pattern, most=500_000 if spelled else 200_000, spelled=spelled), Decoder(ranks)
 
 
 def _shared_file(spark: SparkSession, path: str) -> str:
