@@ -9,6 +9,7 @@ from conftest import counted
 from oracle import compare
 from starmart.operators import logistics, persons
 from starmart.plans import cleaning, pipeline, reports, reports_sql
+from starmart.plans.pipeline import Warehouse
 from starmart.plans.warehouse import build_warehouse
 
 JOBS = {
@@ -61,3 +62,11 @@ def test_late_risk_computes_its_orders_once(spark, small_dir):
     orders, computed = counted(spark, wh.clean("orders"))
     logistics.late_delivery_risk(orders, *(wh.clean(t) for t in ("order_items", "customers", "sellers")), since=reports.RISK_SINCE).collect()
     assert computed.value == wh.clean("orders").count() > 0
+
+
+def test_backfill_derives_only_orders_with_lost_records(spark, small_dir, monkeypatch):
+    derived, replace = [], Warehouse.replace_orders
+    monkeypatch.setattr(Warehouse, "replace_orders", lambda self, lines, orders: (
+        derived.append(lines.count()), replace(self, lines, orders))[1])
+    stored = sum(r.lines_after for r in pipeline.backfill_lost_rows(spark, small_dir).collect())
+    assert len(derived) == 1 and 0 < derived[0] < stored / 2
