@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -150,6 +151,29 @@ def test_lines_of_unlike_length_are_not_compared_again():
     assert [x.tolist() for x in line_dedup.meetings(twins, 0.8, False)] == [[0, 0], [1, 2], [1, 2]]
 
 
+def test_long_lines_that_share_a_word_are_told_apart():
+    rng = np.random.default_rng(9)
+    words = rng.integers(0, 2**64, (100, 180), np.uint64)
+    bits = np.column_stack(line_dedup.parities(words.ravel(), np.arange(0, words.size, 180)))
+    lines = np.column_stack([np.zeros(100, np.int64), np.arange(100), np.full(100, 180), bits])
+    a, b, third = line_dedup.meetings(lines, 0.8, False)
+    assert len(a) == len(b) == len(third) == 0
+
+
+def test_copies_of_a_line_give_fewer_links_than_lines():
+    rng, n = np.random.default_rng(10), 60
+    words = np.tile(rng.integers(0, 2**64, 20, np.uint64), (n, 1))
+    words[np.arange(n), rng.integers(0, 20, n)] = rng.integers(0, 2**64, n, np.uint64)
+    bits = np.column_stack(line_dedup.parities(words.ravel(), np.arange(0, words.size, 20)))
+    fixed = [np.full(n, v) for v in (7, 20)]
+    rows = [fixed[0], np.arange(n), fixed[1], *bits.T, np.arange(n), np.zeros(n, np.int64), np.full(n, -1)]
+    names = ["word", "id", "n_words", "s0", "s1", "s2", "s3", "component", "part", "tile", "codes", "rare"]
+    codes = pa.array([w.astype(np.uint16).tobytes() for w in words], pa.binary())
+    batch = pa.RecordBatch.from_arrays([*map(pa.array, rows), codes, pa.array([[7, 9]] * n, pa.list_(pa.int32()))], names)
+    links = pa.Table.from_batches(line_dedup._across(0.8)(iter([batch.slice(0, 25), batch.slice(25)]))).to_pylist()
+    assert len(links) == n - 1 and {k for link in links for k in link.values()} == set(range(n))
+
+
 def test_repeated_lines_of_odd_rows(spark, odd):
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(odd).collect()}
     assert got == {r.doc_id: r.text for r in odd.where("doc_id <> 5").collect()}
