@@ -200,10 +200,16 @@ class ChunkEncoder(Memo):
         self.decimal = [str(k) for k in range(self.highest + 1)]
 
     def learn(self, chunks: set[str]) -> None:
-        """Encode the words that are new, all at once."""
+        """Encode the words that are new, very many at once."""
         new = [c for c in self.new(chunks) if not c.isspace()]
         if len(new) < FEW_CHUNKS:
             return  # each is encoded when met
+        # A queue takes about 100 bytes for each character. Ids alone are to be had with half as many words in it.
+        parts = -(-len(new) // (self.most if self.spelled else self.most // 2))
+        for k in range(parts):
+            self._learn(new[k::parts])
+
+    def _learn(self, new: list[str]) -> None:
         pieces = self.split("\n".join(new))
         if pieces.count("\n") != len(new) - 1:
             return  # likewise, as the pattern joins line breaks to words

@@ -418,3 +418,15 @@ def test_links_of_vectors_that_vary_in_two_directions(spark):
     near = (unit @ unit.T >= 0.98).sum(1) - 1
     rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
     assert {r.vec_id: r.n_links for r in embedding_links.embedding_groups(rows).collect()} == dict(enumerate(near.tolist()))
+
+
+def test_very_many_new_words_are_encoded_in_parts(monkeypatch):
+    ranks, sizes = byte_bpe.read_ranks(ranks_path()), []
+    encoder = byte_bpe.ChunkEncoder(ranks, byte_bpe.SPLIT_PATTERN, most=5_000, spelled=False)
+    many = encoder.many
+    monkeypatch.setattr(encoder, "many", lambda pieces: sizes.append(len(pieces)) or many(pieces))
+    chunks = {f" {w}{k}" for k, w in enumerate(prose(12, 5_000))}
+    encoder.learn(chunks)
+    assert len(sizes) == 2 and encoder.keys() == chunks
+    one_by_one = byte_bpe.ChunkEncoder(ranks, byte_bpe.SPLIT_PATTERN, spelled=False)
+    assert all(encoder[c] == one_by_one.make(c) for c in sorted(chunks)[::50])
